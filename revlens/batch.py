@@ -11,10 +11,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from revlens.config import Settings, configure_session
+from revlens.operators import approx, audits
 from revlens.operators import conform as cf
+from revlens.operators import dedupe as dd
+from revlens.operators.dedupe import dedupe_by_id
+from revlens.plans import history, jobs, predictive
+from revlens.plans import scores as sc
 from revlens.plans.core import CoreTables
 from revlens.plans.models import RevOpsModels
-from revlens.sources.raw import read_raw
+from revlens.sources.raw import read_raw, read_raw_tables
+from revlens.sources.schemas import RAW_TABLE_NAMES
+from revlens.streaming import activity, ingest
 
 
 def models(spark: SparkSession, source_dir: str, settings: Settings | None = None) -> RevOpsModels:
@@ -182,3 +189,174 @@ def executive_dashboard(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def revenue_expansion(spark: SparkSession, source_dir: str) -> DataFrame:
     return models(spark, source_dir).revenue_expansion
+
+
+# ---------------------------------------------------------------- derived and audited tables
+
+
+def product_adoption(spark: SparkSession, source_dir: str, products: DataFrame,
+                     feature_adoption: DataFrame) -> DataFrame:
+    """Product reach and intensity, given the product dimension and the typed
+    feature-use fact (sources not landed with the transactional extracts)."""
+    m = models(spark, source_dir)
+    return sc.product_adoption(products, feature_adoption, m.core.accounts, m.settings)
+
+
+def account_score_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    c = models(spark, source_dir).core
+    return history.account_score_history(
+        c.accounts, c.usage, c.logins, c.tickets, c.nps, c.subscriptions, c.plans
+    )
+
+
+def approx_active_contacts(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = models(spark, source_dir)
+    return approx.approx_active_contacts(m.core.accounts, m.core.usage, m.settings)
+
+
+def approx_monthly_active(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.approx_monthly_active(models(spark, source_dir).core.usage)
+
+
+def dedupe_usage_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The usage fact with one row per event id."""
+    return dedupe_by_id(conform_usage_events(spark, source_dir), "event_id")
+
+
+def merge_account_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The current-state account table: newest version of every account."""
+    return dd.merge_account_versions(None, conform_accounts(spark, source_dir))
+
+
+def _raw_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    configure_session(spark)
+    return read_raw_tables(spark, source_dir)
+
+
+def key_uniqueness_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.key_uniqueness_audit(_raw_tables(spark, source_dir))
+
+
+def orphan_key_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.orphan_key_audit(_raw_tables(spark, source_dir))
+
+
+def source_freshness(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = models(spark, source_dir)
+    return audits.source_freshness(m.core.by_source_name(), m.settings)
+
+
+def validate_raw_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.validate_raw_sources(_raw_tables(spark, source_dir))
+
+
+# ---------------------------------------------------------------- learned models
+
+
+def churn_propensity(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = models(spark, source_dir)
+    feats = predictive.churn_features(m.account_score, m.account_nps, m.subscription_health)
+    return predictive.churn_propensity(feats, m.churn_labels)
+
+
+def lead_conversion_propensity(spark: SparkSession, source_dir: str) -> DataFrame:
+    return predictive.lead_conversion_propensity(models(spark, source_dir).core.leads)
+
+
+def expansion_propensity(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = models(spark, source_dir)
+    c = m.core
+    train, current = predictive.expansion_training_frame(
+        c.current_accounts, c.usage, c.logins, c.billing, c.subscriptions, c.plans, m.settings
+    )
+    return predictive.expansion_propensity(train, current)
+
+
+def account_segmentation(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = models(spark, source_dir)
+    c = m.core
+    feats = predictive.segmentation_features(
+        c.current_accounts, c.usage, c.logins, c.tickets, c.subscriptions, c.plans, m.settings
+    )
+    return predictive.account_segmentation(feats)
+
+
+def revenue_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = models(spark, source_dir)
+    return predictive.revenue_forecast(m.core.billing, m.core.subscriptions, m.core.plans, m.settings)
+
+
+# ---------------------------------------------------------------- scheduled jobs
+# Each writes below a fresh folder of the session's shared checkpoint
+# directory and returns what it published.
+
+
+def raw_to_core(spark: SparkSession, source_dir: str) -> DataFrame:
+    root = jobs.shared_root(spark)
+    jobs.raw_to_core(spark, source_dir, root)
+    return jobs.published_summary(spark, root, {jobs.STAGING: RAW_TABLE_NAMES})
+
+
+def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    return jobs.full_refresh(spark, source_dir, jobs.shared_root(spark))
+
+
+def activation_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    return jobs.activation_export(spark, source_dir, jobs.shared_root(spark))
+
+
+def churn_risk_sync(spark: SparkSession, source_dir: str) -> DataFrame:
+    return jobs.sync(spark, source_dir, jobs.shared_root(spark), ["account_score"], "churn_risk_push")
+
+
+def account_signals_sync(spark: SparkSession, source_dir: str) -> DataFrame:
+    return jobs.sync(spark, source_dir, jobs.shared_root(spark), ["account_score", "subscription_health"],
+                     "account_signals")
+
+
+def contact_engagement_sync(spark: SparkSession, source_dir: str) -> DataFrame:
+    return jobs.sync(spark, source_dir, jobs.shared_root(spark), ["contact_score"], "contact_engagement",
+                     sources=["contacts", "login_events", "usage_events"])
+
+
+def lead_activation_sync(spark: SparkSession, source_dir: str) -> DataFrame:
+    return jobs.sync(spark, source_dir, jobs.shared_root(spark), ["lead_score"], "lead_activation",
+                     sources=["leads"])
+
+
+def opportunity_alerts_sync(spark: SparkSession, source_dir: str) -> DataFrame:
+    return jobs.sync(spark, source_dir, jobs.shared_root(spark), ["account_score", "opportunity_health"],
+                     "opportunity_alerts")
+
+
+def executive_metrics_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    return jobs.executive_metrics_refresh(spark, source_dir, jobs.shared_root(spark))
+
+
+def unified_dashboard_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    return jobs.unified_dashboard_refresh(spark, source_dir, jobs.shared_root(spark))
+
+
+# ---------------------------------------------------------------- streams
+# Run over every file landed so far (availableNow trigger), then return the
+# published table.
+
+
+def stream_usage_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    configure_session(spark)
+    return ingest.ingest_until_caught_up(spark, source_dir, "usage_events", jobs.shared_root(spark),
+                                         file_glob="usage_events.parquet")
+
+
+def stream_login_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    configure_session(spark)
+    return ingest.ingest_until_caught_up(spark, source_dir, "login_events", jobs.shared_root(spark),
+                                         file_glob="login_events.parquet")
+
+
+def stream_daily_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    configure_session(spark)
+    root = jobs.shared_root(spark)
+    activity.start_daily_activity(spark, source_dir, root, usage_glob="usage_events.parquet",
+                                  login_glob="login_events.parquet").awaitTermination()
+    return activity.read_daily_activity(spark, root)

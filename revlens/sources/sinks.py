@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 EXPORT_FORMATS = ("csv", "json", "parquet")
 
+# Partition column (first day of the event month) added to published facts.
+PARTITION_COLUMN = "part_month"
+
 
 def layer_path(root: str, layer: str, name: str) -> str:
     return os.path.join(root, layer, name)
@@ -27,15 +30,22 @@ def write_table(
 ) -> str:
     """Publish ``df`` as ``layer.name``, replacing any earlier version.
 
-    A fact is laid out by the UTC date of ``date_column`` (an added
-    ``event_date`` partition column) so date filters prune whole folders.
+    A fact is laid out by event date: one folder per UTC month of
+    ``date_column`` (an added ``part_month`` column), rows sorted by event
+    time inside each file.  Month folders prune coarse ranges; the sort
+    gives Parquet row groups tight min/max statistics, so the pushed-down
+    trailing-window filters skip row groups at day precision without a
+    folder (and its commit cost) per day.  The rebalance hint lets adaptive
+    execution merge small months and split a very busy one over several
+    tasks.
     """
     path = layer_path(root, layer, name)
     if date_column is not None:
-        # No repartition by date: a busy day would land in one task.  Each
-        # task writes its own rows per date; the writer sorts locally.
-        writer = df.withColumn("event_date", F.to_date(F.col(date_column))).write.partitionBy(
-            "event_date"
+        laid_out = df.withColumn(PARTITION_COLUMN, F.trunc(F.to_date(F.col(date_column)), "month"))
+        writer = (
+            laid_out.hint("rebalance", PARTITION_COLUMN)
+            .sortWithinPartitions(PARTITION_COLUMN, date_column)
+            .write.partitionBy(PARTITION_COLUMN)
         )
     else:
         writer = df.write
@@ -46,7 +56,7 @@ def write_table(
 def read_table(spark: SparkSession, root: str, layer: str, name: str) -> DataFrame:
     """Read a published table; a date partition column is dropped again."""
     df = spark.read.parquet(layer_path(root, layer, name))
-    return df.drop("event_date") if "event_date" in df.columns else df
+    return df.drop(PARTITION_COLUMN) if PARTITION_COLUMN in df.columns else df
 
 
 def export_table(df: DataFrame, path: str, fmt: str = "csv") -> str:
