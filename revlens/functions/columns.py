@@ -61,21 +61,20 @@ def band(rules: Sequence[tuple[Column, str]], default: str) -> Column:
 def strict_cast(c: Column | str, data_type: DataType | str, what: str = "value") -> Column:
     """Cast, failing the run on a value that does not convert (NULL stays NULL)."""
     c = _col(c)
-    converted = c.try_cast(data_type)
-    return F.when(
-        c.isNotNull() & converted.isNull(),
-        F.raise_error(F.concat(F.lit(f"cannot cast {what}: "), c.cast("string"))),
-    ).otherwise(converted)
+    failed = F.when(c.isNotNull(), F.raise_error(F.concat(F.lit(f"cannot cast {what}: "), c.cast("string"))))
+    return F.coalesce(c.try_cast(data_type), failed.cast(data_type))
 
 
 def parse_text_time(c: Column | str, seconds: bool, what: str = "time") -> Column:
-    """Parse landed text time as UTC, failing the run on unreadable text."""
+    """Parse landed text time as UTC, failing the run on unreadable text.
+
+    The text is parsed once; only when that yields NULL for non-NULL text is
+    the error branch evaluated.
+    """
     c = _col(c)
     parsed = F.try_to_timestamp(c, F.lit(SECOND_PATTERN if seconds else MINUTE_PATTERN))
-    return F.when(
-        c.isNotNull() & parsed.isNull(),
-        F.raise_error(F.concat(F.lit(f"unreadable {what}: "), c)),
-    ).otherwise(parsed)
+    failed = F.when(c.isNotNull(), F.raise_error(F.concat(F.lit(f"unreadable {what}: "), c)))
+    return F.coalesce(parsed, failed.cast("timestamp"))
 
 
 def try_parse_text_time(c: Column | str, seconds: bool) -> Column:

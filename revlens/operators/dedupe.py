@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from revlens.config import ts_lit
 
-# Sorts NULL update times below every real one.
-_OLDEST = ts_lit(datetime(1, 1, 1))
+# Stands in for a NULL update time, so it sorts below every real one.
+OLDEST = datetime(1, 1, 1)
 
 
 def dedupe_by_id(df: DataFrame, id_column: str) -> DataFrame:
@@ -24,7 +24,7 @@ def dedupe_by_id(df: DataFrame, id_column: str) -> DataFrame:
 
 
 def _version_order(updated_at: str) -> Column:
-    return F.coalesce(F.col(updated_at), _OLDEST)
+    return F.coalesce(F.col(updated_at), ts_lit(OLDEST))
 
 
 def latest_versions(df: DataFrame, key: str, updated_at: str = "updated_at") -> DataFrame:

@@ -8,7 +8,6 @@ explicitly, so each model is testable on small hand-made tables.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,71 +19,66 @@ from revlens.sources.schemas import RAW_TABLE_NAMES, typed_schema
 from revlens.sources.sinks import read_table
 
 
-@dataclass
+_FIELDS = {
+    "accounts": "accounts",
+    "contacts": "contacts",
+    "leads": "leads",
+    "opportunities": "opportunities",
+    "subscriptions": "subscriptions",
+    "plans": "plans",
+    "billing": "billing_events",
+    "churn_events": "churn_events",
+    "usage": "usage_events",
+    "logins": "login_events",
+    "tickets": "support_tickets",
+    "nps": "nps_responses",
+}
+
+
 class CoreTables:
-    accounts: DataFrame
-    contacts: DataFrame
-    leads: DataFrame
-    opportunities: DataFrame
-    subscriptions: DataFrame
-    plans: DataFrame
-    billing: DataFrame
-    churn_events: DataFrame
-    usage: DataFrame
-    logins: DataFrame
-    tickets: DataFrame
-    nps: DataFrame
-    # Sources that not every installation lands; absent means no rows.
-    feature_adoption: DataFrame | None = None
-    touches: DataFrame | None = None
-    products: DataFrame | None = None
-    extra: dict = field(default_factory=dict)
+    """Typed core tables, each built on first use.
+
+    ``loader(name)`` returns the typed table of a source; only the tables a
+    model reads are ever planned.  ``feature_adoption``, ``touches`` and
+    ``products`` are sources that not every installation lands; ``None``
+    means none.
+    """
+
+    def __init__(self, loader, feature_adoption: DataFrame | None = None,
+                 touches: DataFrame | None = None, products: DataFrame | None = None):
+        self._loader = loader
+        self._tables: dict[str, DataFrame] = {}
+        self.feature_adoption = feature_adoption
+        self.touches = touches
+        self.products = products
+
+    def table(self, source: str) -> DataFrame:
+        if source not in self._tables:
+            self._tables[source] = self._loader(source)
+        return self._tables[source]
+
+    def __getattr__(self, field: str) -> DataFrame:
+        if field.startswith("_") or field not in _FIELDS:
+            raise AttributeError(field)
+        return self.table(_FIELDS[field])
 
     @classmethod
     def from_raw(cls, spark: SparkSession, folder: str, **optional: DataFrame) -> "CoreTables":
         """Conform the landed extracts in ``folder``."""
-        t = {name: conform(read_raw(spark, folder, name), name) for name in RAW_TABLE_NAMES}
-        return cls._from_named(t, **optional)
+        return cls(lambda name: conform(read_raw(spark, folder, name), name), **optional)
 
     @classmethod
     def from_warehouse(cls, spark: SparkSession, root: str, layer: str = "core") -> "CoreTables":
         """Read typed tables published by the conform run."""
-        t = {name: read_table(spark, root, layer, name) for name in RAW_TABLE_NAMES}
-        return cls._from_named(t)
+        return cls(lambda name: read_table(spark, root, layer, name))
 
     @classmethod
-    def _from_named(cls, t: dict[str, DataFrame], **optional: DataFrame) -> "CoreTables":
-        return cls(
-            accounts=t["accounts"],
-            contacts=t["contacts"],
-            leads=t["leads"],
-            opportunities=t["opportunities"],
-            subscriptions=t["subscriptions"],
-            plans=t["plans"],
-            billing=t["billing_events"],
-            churn_events=t["churn_events"],
-            usage=t["usage_events"],
-            logins=t["login_events"],
-            tickets=t["support_tickets"],
-            nps=t["nps_responses"],
-            **optional,
-        )
+    def from_tables(cls, tables: dict[str, DataFrame], **optional: DataFrame) -> "CoreTables":
+        """Wrap typed tables keyed by source name."""
+        return cls(lambda name: tables[name], **optional)
 
     def by_source_name(self) -> dict[str, DataFrame]:
-        return {
-            "accounts": self.accounts,
-            "contacts": self.contacts,
-            "leads": self.leads,
-            "opportunities": self.opportunities,
-            "subscriptions": self.subscriptions,
-            "plans": self.plans,
-            "billing_events": self.billing,
-            "churn_events": self.churn_events,
-            "usage_events": self.usage,
-            "login_events": self.logins,
-            "support_tickets": self.tickets,
-            "nps_responses": self.nps,
-        }
+        return {name: self.table(name) for name in RAW_TABLE_NAMES}
 
     @cached_property
     def current_accounts(self) -> DataFrame:

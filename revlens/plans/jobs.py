@@ -185,7 +185,7 @@ def _partial_core(spark: SparkSession, root: str, names: list[str]) -> CoreTable
             tables[name] = read_table(spark, root, STAGING, name)
         else:
             tables[name] = empty_table(spark, name)
-    return CoreTables._from_named(tables)
+    return CoreTables.from_tables(tables)
 
 
 def executive_metrics_refresh(spark: SparkSession, source_dir: str, root: str,

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from revlens.sources.schemas import RAW_TABLE_NAMES
+from revlens.sources.schemas import CONFORMED, RAW_TABLE_NAMES, raw_schema
 
 
 def table_path(folder: str, name: str) -> str:
@@ -14,8 +14,17 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Scan one landed extract.  Types are applied by the conform step."""
-    return spark.read.parquet(table_path(folder, name))
+    """Scan one landed extract.
+
+    A source with a declared schema is read with it: no footer has to be
+    opened to infer the schema, and only declared columns are read.  Other
+    tables (reference data) are read with their own schema.  Types are
+    enforced by the conform step.
+    """
+    reader = spark.read
+    if name in CONFORMED:
+        reader = reader.schema(raw_schema(name))
+    return reader.parquet(table_path(folder, name))
 
 
 def read_raw_tables(
