@@ -7,27 +7,48 @@ value that does not convert stops the run instead of silently becoming NULL.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revlens.functions.columns import parse_text_time, strict_cast
+from revlens.functions.columns import MINUTE_PATTERN, SECOND_PATTERN
 from revlens.sources.schemas import CONFORMED, TYPED
 
 
-def _typed_column(df: DataFrame, table: str, out: str, source: str, kind: str) -> Column:
-    src = F.col(source)
+_SQL_TYPES = {"ts": "TIMESTAMP", "dbl": "DOUBLE", "long": "BIGINT", "bool": "BOOLEAN", "str": "STRING"}
+
+
+def _quote(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _fail(column: str, sql_type: str, message: str) -> str:
+    """Evaluated only for non-NULL text that did not convert: stops the run."""
+    return (f"CASE WHEN `{column}` IS NOT NULL THEN CAST(raise_error(concat({_quote(message)}, "
+            f"CAST(`{column}` AS STRING))) AS {sql_type}) END")
+
+
+def typed_expression(df: DataFrame, table: str, out: str, source: str, kind: str) -> str:
+    """SQL expression converting one landed column strictly.
+
+    Text times are parsed once with one- or two-digit fields; a value that
+    does not convert raises instead of becoming NULL.
+    """
     if kind in ("min", "sec"):
-        return parse_text_time(src, seconds=kind == "sec", what=f"{table}.{source}").alias(out)
+        pattern = SECOND_PATTERN if kind == "sec" else MINUTE_PATTERN
+        parsed = f"try_to_timestamp(`{source}`, {_quote(pattern)})"
+        return f"coalesce({parsed}, {_fail(source, 'TIMESTAMP', f'unreadable {table}.{source}: ')}) AS `{out}`"
     target = TYPED[kind]
     if df.schema[source].dataType == target:
-        return src.alias(out)
-    return strict_cast(src, target, what=f"{table}.{source}").alias(out)
+        return f"`{source}` AS `{out}`"
+    sql_type = _SQL_TYPES[kind]
+    cast = f"try_cast(`{source}` AS {sql_type})"
+    return f"coalesce({cast}, {_fail(source, sql_type, f'cannot cast {table}.{source}: ')}) AS `{out}`"
 
 
 def conform(df: DataFrame, table: str) -> DataFrame:
-    """Apply ``table``'s declared schema to a landed extract."""
+    """Apply ``table``'s declared schema to a landed extract (one projection)."""
     spec = CONFORMED[table]
-    return df.select(*[_typed_column(df, table, out, src, kind) for out, src, kind in spec])
+    return df.selectExpr(*[typed_expression(df, table, out, src, kind) for out, src, kind in spec])
 
 
 def conform_accounts(raw: DataFrame) -> DataFrame:

@@ -27,6 +27,9 @@ from revlens.plans import scores as sc
 HOLDOUT_SHARE = 0.2
 DEFAULT_SEED = 42
 NULL_CATEGORY = "(null)"
+# Each optimizer iteration is one pass over the training rows.
+MAX_ITER = 40
+TOLERANCE = 1e-5
 
 
 def in_holdout(key: Column, seed: int, share: float = HOLDOUT_SHARE) -> Column:
@@ -53,8 +56,11 @@ def _fit_and_score(
     stages.append(VectorAssembler(inputCols=feature_cols, outputCol="_raw", handleInvalid="keep"))
     stages.append(StandardScaler(inputCol="_raw", outputCol="features", withMean=False, withStd=True))
     stages.append(LogisticRegression(featuresCol="features", labelCol="_label", regParam=reg,
-                                     maxIter=100, standardization=False))
-    prepared = data.withColumn("in_holdout", in_holdout(F.col(key), seed))
+                                     maxIter=MAX_ITER, tol=TOLERANCE, standardization=False))
+    # Fitting and scoring pass over the features several times; checkpoint
+    # them once (reliably, to the shared checkpoint folder) so the upstream
+    # plan runs once and survives the loss of an executor.
+    prepared = data.withColumn("in_holdout", in_holdout(F.col(key), seed)).checkpoint(eager=True)
     train = prepared.where(~F.col("in_holdout") & F.col(label).isNotNull()).withColumn(
         "_label", F.col(label).cast("double")
     )
@@ -87,12 +93,12 @@ def churn_features(scores: DataFrame, nps_summary: DataFrame, sub_health: DataFr
         "nps_normalized", "churn_risk_score", "health_score",
     ).join(nps, "account_id", "left").join(subs, "account_id", "left")
     numeric = [c for c in j.columns if c != "account_id"]
-    filled = j
-    for c in numeric:
-        filled = filled.withColumn(f"{c}_missing", F.col(c).isNull().cast("double")).withColumn(
-            c, F.coalesce(F.col(c).cast("double"), F.lit(0.0))
-        )
-    return filled
+    # One projection: missing values become 0 plus a missing-indicator feature.
+    return j.select(
+        "account_id",
+        *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in numeric],
+        *[F.col(c).isNull().cast("double").alias(f"{c}_missing") for c in numeric],
+    )
 
 
 CHURN_FEATURES = [
@@ -199,9 +205,10 @@ def expansion_propensity(train: DataFrame, current: DataFrame, seed: int = DEFAU
     stages = [
         VectorAssembler(inputCols=EXPANSION_FEATURES, outputCol="_raw", handleInvalid="keep"),
         StandardScaler(inputCol="_raw", outputCol="features", withMean=False, withStd=True),
-        LogisticRegression(featuresCol="features", labelCol="_label", regParam=0.01, maxIter=100),
+        LogisticRegression(featuresCol="features", labelCol="_label", regParam=0.01, maxIter=MAX_ITER,
+                           tol=TOLERANCE),
     ]
-    t = train.withColumn("in_holdout", in_holdout(F.col("account_id"), seed))
+    t = train.withColumn("in_holdout", in_holdout(F.col("account_id"), seed)).checkpoint(eager=True)
     model = Pipeline(stages=stages).fit(
         t.where(~F.col("in_holdout")).withColumn("_label", F.col("expanded").cast("double"))
     )
@@ -244,6 +251,7 @@ def account_segmentation(features: DataFrame, k: int = 5, seed: int = DEFAULT_SE
         StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True),
         KMeans(featuresCol="features", predictionCol="segment", k=k, seed=seed, maxIter=50),
     ])
+    logged = logged.checkpoint(eager=True)
     model = pipeline.fit(logged)
     out = model.transform(logged).select("account_id", F.col("segment").cast("bigint"))
     return out.join(features, "account_id")
