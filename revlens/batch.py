@@ -24,9 +24,10 @@ from revlens.sources.schemas import RAW_TABLE_NAMES
 from revlens.streaming import activity, ingest
 
 
-def models(spark: SparkSession, source_dir: str, settings: Settings | None = None) -> RevOpsModels:
+def models(spark: SparkSession, source_dir: str, settings: Settings | None = None,
+           shared: frozenset[str] = frozenset()) -> RevOpsModels:
     configure_session(spark)
-    return RevOpsModels(CoreTables.from_raw(spark, source_dir), settings)
+    return RevOpsModels(CoreTables.from_raw(spark, source_dir), settings, shared)
 
 
 def _raw(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -172,7 +173,7 @@ def opportunity_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def activation_conversion_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
-    return models(spark, source_dir).activation_conversion_funnel
+    return models(spark, source_dir, shared=frozenset({"activation_cohort"})).activation_conversion_funnel
 
 
 def engagement_usage(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -180,11 +181,12 @@ def engagement_usage(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def executive_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
-    return models(spark, source_dir).executive_metrics
+    return models(spark, source_dir, shared=frozenset({"churn_labels"})).executive_metrics
 
 
 def executive_dashboard(spark: SparkSession, source_dir: str) -> DataFrame:
-    return models(spark, source_dir).executive_dashboard
+    shared = frozenset({"account_score", "subscription_health", "expansion_cohort"})
+    return models(spark, source_dir, shared=shared).executive_dashboard
 
 
 def revenue_expansion(spark: SparkSession, source_dir: str) -> DataFrame:

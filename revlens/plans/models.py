@@ -26,9 +26,30 @@ OPPORTUNITY_HEALTH_COLUMNS = [
 
 
 class RevOpsModels:
-    def __init__(self, core: CoreTables, settings: Settings | None = None):
+    """Lazily built models of one run.
+
+    ``shared`` names models that several consumers of one query read.  Each
+    consumer prunes a model to the columns it needs, so the copies are not
+    identical plans and Spark would compute the model once per consumer,
+    re-scanning its facts.  A shared model is instead written once to the
+    session's checkpoint folder (a reliable checkpoint, which also cuts the
+    lineage) and every consumer reads that.
+    """
+
+    def __init__(self, core: CoreTables, settings: Settings | None = None,
+                 shared: frozenset[str] | set[str] = frozenset()):
         self.core = core
         self.settings = settings or Settings()
+        self.shared = frozenset(shared)
+
+    def __getattribute__(self, name: str):
+        value = object.__getattribute__(self, name)
+        if name in object.__getattribute__(self, "shared") and isinstance(value, DataFrame):
+            done = object.__getattribute__(self, "__dict__").setdefault("_materialised", {})
+            if name not in done:
+                done[name] = value.checkpoint(eager=True)
+            return done[name]
+        return value
 
     # ------------------------------------------------------------ scores
     @cached_property
