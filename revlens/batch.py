@@ -362,3 +362,8 @@ def stream_daily_activity(spark: SparkSession, source_dir: str) -> DataFrame:
     activity.start_daily_activity(spark, source_dir, root, usage_glob="usage_events.parquet",
                                   login_glob="login_events.parquet").awaitTermination()
     return activity.read_daily_activity(spark, root)
+
+
+def total_revenue_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Forecast billed revenue per month summed over all accounts."""
+    return predictive.total_revenue_forecast(revenue_forecast(spark, source_dir))

@@ -81,5 +81,5 @@ class Settings:
 
 
 def ts_lit(value: datetime) -> Column:
-    """A UTC timestamp literal built from text, independent of the driver's zone."""
+    """A UTC timestamp literal built from text, independent of the Spark driver's time zone."""
     return F.lit(_ts_text(value)).cast("timestamp")

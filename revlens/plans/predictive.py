@@ -3,7 +3,7 @@ segments and a revenue forecast.
 
 Training and scoring run on Spark ML.  Categorical inputs are hashed
 (``FeatureHasher``) rather than indexed, so no vocabulary is collected to
-the driver however many campaigns or geographies exist.  Hold-out
+the Spark driver however many campaigns or geographies exist.  Hold-out
 membership is a hash of the entity id and the seed, so it does not depend on
 partitioning and the same seed and data give the same split and output.
 """
@@ -273,7 +273,9 @@ def revenue_forecast(
     A least-squares trend per account over its last ``history`` billed months
     (``regr_slope`` / ``regr_intercept`` aggregates, so one grouped pass),
     floored at the account's active recurring revenue as renewals keep
-    billing at least the plan price.  Months without a bill count as zero.
+    billing at least the plan price.  The trend is fitted over billed
+    months; an account with a single billed month uses its mean over the
+    history window.
     """
     first_month = F.add_months(F.trunc(F.to_date(settings.as_of_col()), "month"), -history)
     as_of_month = F.trunc(F.to_date(settings.as_of_col()), "month")
