@@ -8,7 +8,7 @@ that a run is reproducible.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, SparkSession
@@ -43,12 +43,19 @@ class Settings:
 
     ``window_end_exclusive`` bounds every trailing window at ``as_of`` (used for
     backdated snapshots); by default a window has no upper bound, so rows
-    dated after the reporting date still count.
+    dated after the reporting date still count.  ``true_zero_events`` reports
+    0 instead of 1 first-month events for an account without any.
+    ``contiguous_bands`` makes every band a half-open range (medium risk is
+    30 <= score < 70), so a score such as 69.5 is no longer left in a gap.
+    All corrections are off by default, which reproduces the original
+    figures.
     """
 
     as_of: datetime = datetime(2024, 1, 1)
     now: datetime | None = None
     window_end_exclusive: bool = False
+    true_zero_events: bool = False
+    contiguous_bands: bool = False
 
     @property
     def clock(self) -> datetime:
@@ -77,7 +84,7 @@ class Settings:
         return cond
 
     def with_as_of(self, as_of: datetime) -> "Settings":
-        return Settings(as_of=as_of, now=as_of, window_end_exclusive=self.window_end_exclusive)
+        return replace(self, as_of=as_of, now=as_of)
 
 
 def ts_lit(value: datetime) -> Column:

@@ -17,11 +17,16 @@ STALLING_DAYS = 45
 HIGH_VALUE_AMOUNT = 50000.0
 
 
-def risk_band(score: Column, medium_from: int) -> Column:
-    return band([(score >= 70, "high"), (score.between(medium_from, 69), "medium")], "low")
+def in_band(score: Column, lo: int, hi: int, contiguous: bool = False) -> Column:
+    """``lo <= score <= hi`` on integers, or ``lo <= score < hi + 1`` when contiguous."""
+    return (score >= lo) & (score < hi + 1) if contiguous else score.between(lo, hi)
 
 
-def account_signals(scores: DataFrame, sub_health: DataFrame) -> DataFrame:
+def risk_band(score: Column, medium_from: int, contiguous: bool = False) -> Column:
+    return band([(score >= 70, "high"), (in_band(score, medium_from, 69, contiguous), "medium")], "low")
+
+
+def account_signals(scores: DataFrame, sub_health: DataFrame, contiguous: bool = False) -> DataFrame:
     """Churn-risk, adoption and renewal bands and a CSM alert flag per account.
 
     One row per subscription-health row of the account, or one row without
@@ -35,12 +40,12 @@ def account_signals(scores: DataFrame, sub_health: DataFrame) -> DataFrame:
     sub = F.col("sub_health_score")
     return j.select(
         "account_id",
-        risk_band(risk, 30).alias("churn_risk"),
-        band([(adoption >= 70, "strong"), (adoption.between(30, 69), "average")], "poor").alias(
+        risk_band(risk, 30, contiguous).alias("churn_risk"),
+        band([(adoption >= 70, "strong"), (in_band(adoption, 30, 69, contiguous), "average")], "poor").alias(
             "product_adoption_status"
         ),
         flag((F.col("health_score") < 40) | (risk >= 70)).cast("bigint").alias("csm_alert_flag"),
-        band([(sub < 40, "high"), (sub.between(40, 69), "medium")], "low").alias("renewal_risk"),
+        band([(sub < 40, "high"), (in_band(sub, 40, 69, contiguous), "medium")], "low").alias("renewal_risk"),
     )
 
 
@@ -56,9 +61,8 @@ def churn_risk_push(scores: DataFrame, churn_events: DataFrame, settings: Settin
     n = F.coalesce(F.col("n"), F.lit(0))
     return j.select(
         "account_id",
-        band([((risk >= 70) | (n >= 2), "high"), (risk.between(40, 69), "medium")], "low").alias(
-            "risk_bucket"
-        ),
+        band([((risk >= 70) | (n >= 2), "high"),
+              (in_band(risk, 40, 69, settings.contiguous_bands), "medium")], "low").alias("risk_bucket"),
     )
 
 
@@ -99,7 +103,7 @@ def contact_engagement(
     return j.select(
         "contact_id",
         band(
-            [((logins_n >= 10) | (features_n >= 20), "high"), (logins_n.between(3, 9), "medium")],
+            [((logins_n >= 10) | (features_n >= 20), "high"), (in_band(logins_n, 3, 9), "medium")],
             "low",
         ).alias("engagement_level"),
         band(
@@ -108,13 +112,13 @@ def contact_engagement(
     )
 
 
-def lead_activation(lead_scores: DataFrame) -> DataFrame:
+def lead_activation(lead_scores: DataFrame, contiguous: bool = False) -> DataFrame:
     """Hot / warm / cold status and product-qualified flag per lead."""
     total = F.col("total_score")
     return lead_scores.select(
         "lead_id",
         total.alias("lead_score"),
-        band([(total >= 75, "hot"), (total.between(40, 74), "warm")], "cold").alias(
+        band([(total >= 75, "hot"), (in_band(total, 40, 74, contiguous), "warm")], "cold").alias(
             "activation_status"
         ),
         flag((F.col("behavioral_score") >= 60) & (F.col("demographic_score") >= 50))

@@ -60,9 +60,10 @@ def activation_cohort(accounts: DataFrame, usage: DataFrame, settings: Settings)
     return j.select(
         "account_id",
         month_start(F.col("created_at")).alias("cohort_month"),
-        # An account without window events still reports one event, as the
-        # left-join count of the original model does.
-        F.when(F.col("events").isNull(), F.lit(1)).otherwise(events).cast("bigint").alias("events_30d"),
+        # An account without window events reports one event, as the
+        # left-join count of the original model does, unless corrected.
+        F.when(F.col("events").isNull(), F.lit(0 if settings.true_zero_events else 1))
+        .otherwise(events).cast("bigint").alias("events_30d"),
         days.cast("bigint").alias("active_days_30d"),
         activated.alias("activated"),
         F.when(activated, F.to_date(F.col("first_ts"))).alias("activation_date"),

@@ -141,7 +141,9 @@ class RevOpsModels:
     # ------------------------------------------------------------ activation feeds
     @cached_property
     def account_signals(self) -> DataFrame:
-        return act.account_signals(self.account_score, self.subscription_health)
+        return act.account_signals(
+            self.account_score, self.subscription_health, self.settings.contiguous_bands
+        )
 
     @cached_property
     def churn_risk_push(self) -> DataFrame:
@@ -156,7 +158,7 @@ class RevOpsModels:
 
     @cached_property
     def lead_activation(self) -> DataFrame:
-        return act.lead_activation(self.lead_score)
+        return act.lead_activation(self.lead_score, self.settings.contiguous_bands)
 
     @cached_property
     def opportunity_alerts(self) -> DataFrame:

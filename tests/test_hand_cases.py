@@ -243,3 +243,16 @@ def test_funnel_null_months_stay_apart(spark):
     assert nulls == [(0, 0, 2), (0, 1, 0), (1, 0, 0)]
     may = one(RevOpsModels(core(spark, accounts=accounts, leads=leads)).monthly_funnel, month=date(2023, 5, 1))
     assert (may.leads, may.accounts, may.accounts_per_contact) == (1, 1, None)
+
+
+def test_opt_in_corrections_leave_defaults_alone(spark):
+    usage = [{"event_id": f"u{i}", "account_id": A, "event_timestamp": f"2023-12-2{i} 10:00:00"} for i in range(2)]
+    tickets = [{"ticket_id": f"t{i}", "account_id": A, "created_at": "2023-12-01 00:00:00"} for i in range(2)]
+    c = core(spark, accounts=[account(), account("acct-b")], usage_events=usage, support_tickets=tickets)
+    fixed = RevOpsModels(c, Settings(true_zero_events=True, contiguous_bands=True))
+    assert one(fixed.account_signals, account_id=A).churn_risk == "medium"
+    assert one(fixed.churn_risk_push, account_id=A).risk_bucket == "medium"
+    assert one(fixed.activation_cohort, account_id="acct-b").events_30d == 0
+    default = RevOpsModels(c)
+    assert one(default.account_signals, account_id=A).churn_risk == "low"
+    assert one(default.activation_cohort, account_id="acct-b").events_30d == 1
