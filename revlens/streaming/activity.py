@@ -2,14 +2,22 @@
 current as usage and login events stream in.
 
 Both event streams are unioned into one narrow stream of
-(kind, id, account, contact, time).  Every micro-batch is folded into a
-table of unique events laid out by activity date, and the daily figures of
-the dates the batch touched are recomputed from that table and replaced
-(dynamic partition overwrite).  A late event thus updates its day, a
-redelivered one changes nothing, and replaying a batch after a restart
-gives the same table: the fold keeps only events not stored yet, and the
-recompute reads the stored events.  Distinct contacts stay exact because
-they are counted from stored unique events, not from running sums.
+(kind, id, account, contact, time).  Redelivered events are dropped by the
+streaming state store (keyed by kind and id, no watermark, so a row is never
+discarded for arriving late).  Each micro-batch then only adds to what is
+stored:
+
+* a delta per (account, day): the batch's usage events and logins, and the
+  contacts the day had not seen before;
+* the new (day, account, contact) triples, so later batches can tell new
+  contacts from known ones.
+
+Both are written under the micro-batch id and replace that id's partitions,
+so replaying a batch after a restart rewrites the same rows instead of adding
+them twice.  New contacts are judged against triples of earlier batches only,
+read from the months the batch touches.  The published figures are the sum of
+the deltas per (account, day): late events update their day, counts stay
+exact, and no micro-batch re-reads stored events.
 """
 
 from __future__ import annotations
@@ -23,7 +31,7 @@ from pyspark.sql import functions as F
 from revlens.functions.columns import try_parse_text_time
 from revlens.sources.schemas import raw_schema
 
-EVENT_COLUMNS = ["kind", "event_id", "account_id", "contact_id", "ts", "activity_date"]
+KEYS = ["account_id", "activity_date"]
 
 
 def narrow_usage(df: DataFrame) -> DataFrame:
@@ -40,15 +48,15 @@ def narrow_logins(df: DataFrame) -> DataFrame:
     )
 
 
-def _keep(events: DataFrame) -> DataFrame:
-    return events.where(F.col("account_id").isNotNull() & F.col("ts").isNotNull()).withColumn(
-        "activity_date", F.to_date("ts")
-    )
+def unique_events(events: DataFrame) -> DataFrame:
+    """Events that count, each (kind, id) once; works on streams and batches."""
+    kept = events.where(F.col("account_id").isNotNull() & F.col("ts").isNotNull())
+    return kept.dropDuplicates(["kind", "event_id"]).withColumn("activity_date", F.to_date("ts"))
 
 
 def daily_activity(events: DataFrame) -> DataFrame:
     """Daily figures from unique events (one row per kind and event id)."""
-    return events.groupBy("account_id", "activity_date").agg(
+    return events.groupBy(*KEYS).agg(
         F.count_if(F.col("kind") == "usage").cast("bigint").alias("usage_events"),
         F.count_if(F.col("kind") == "login").cast("bigint").alias("logins"),
         F.count_distinct("contact_id").cast("bigint").alias("active_contacts"),
@@ -56,38 +64,51 @@ def daily_activity(events: DataFrame) -> DataFrame:
 
 
 class DailyActivityFold:
-    """foreachBatch handler folding one micro-batch into the stored tables."""
+    """foreachBatch handler adding one micro-batch of unique events."""
 
-    def __init__(self, events_path: str, output_path: str):
-        self.events_path = events_path
-        self.output_path = output_path
+    def __init__(self, root: str):
+        self.deltas = os.path.join(root, "deltas")
+        self.contact_days = os.path.join(root, "contact_days")
 
-    def _stored(self, spark: SparkSession) -> DataFrame | None:
+    def _earlier_contact_days(self, spark: SparkSession, months: DataFrame, batch_id: int) -> DataFrame | None:
         try:
-            return spark.read.parquet(self.events_path)
+            stored = spark.read.parquet(self.contact_days)
         except AnalysisException:
-            return None  # nothing stored yet
+            return None  # first batch
+        return stored.where(F.col("batch_id") < batch_id).join(months, "activity_month", "left_semi")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        fresh = _keep(batch).dropDuplicates(["kind", "event_id"])
-        dates = fresh.select("activity_date").distinct()
-        stored = self._stored(spark)
-        if stored is None:
-            new = fresh
-        else:
-            # Stored events of the touched dates only (dynamic partition pruning).
-            seen = stored.join(dates, "activity_date", "left_semi").select("kind", "event_id", "activity_date")
-            new = fresh.join(seen, ["kind", "event_id", "activity_date"], "left_anti")
-        new.select(*EVENT_COLUMNS).write.mode("append").partitionBy("activity_date").parquet(self.events_path)
-        touched = spark.read.parquet(self.events_path).join(dates, "activity_date", "left_semi")
-        (
-            daily_activity(touched)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("activity_date")
-            .parquet(self.output_path)
+        events = batch.select("kind", "account_id", "contact_id", "activity_date")
+        triples = (
+            events.where(F.col("contact_id").isNotNull())
+            .select(*KEYS, "contact_id")
+            .distinct()
+            .withColumn("activity_month", F.trunc("activity_date", "month"))
+        )
+        months = triples.select("activity_month").distinct()
+        earlier = self._earlier_contact_days(spark, months, batch_id)
+        new_triples = triples if earlier is None else triples.join(
+            earlier.select(*KEYS, "contact_id", "activity_month"),
+            [*KEYS, "contact_id", "activity_month"], "left_anti",
+        )
+        counts = events.groupBy(*KEYS).agg(
+            F.count_if(F.col("kind") == "usage").alias("usage_events"),
+            F.count_if(F.col("kind") == "login").alias("logins"),
         )
+        contacts = new_triples.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("new_contacts"))
+        delta = counts.join(contacts, KEYS, "full_outer").select(
+            *KEYS,
+            F.coalesce("usage_events", F.lit(0)).cast("bigint").alias("usage_events"),
+            F.coalesce("logins", F.lit(0)).cast("bigint").alias("logins"),
+            F.coalesce("new_contacts", F.lit(0)).cast("bigint").alias("new_contacts"),
+            F.lit(batch_id).cast("bigint").alias("batch_id"),
+        )
+        (new_triples.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("activity_month", "batch_id").parquet(self.contact_days))
+        (delta.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_id").parquet(self.deltas))
 
 
 def start_daily_activity(
@@ -103,8 +124,11 @@ def start_daily_activity(
     events = narrow_usage(stream("usage_events", usage_glob)).unionByName(
         narrow_logins(stream("login_events", login_glob))
     )
-    fold = DailyActivityFold(os.path.join(root, "_events", "daily_activity"), os.path.join(root, "marts", "daily_activity"))
-    writer = events.writeStream.foreachBatch(fold).option(
+    return run_fold(unique_events(events), root, available_now)
+
+
+def run_fold(unique: DataFrame, root: str, available_now: bool = True):
+    writer = unique.writeStream.foreachBatch(DailyActivityFold(root)).option(
         "checkpointLocation", os.path.join(root, "_checkpoints", "daily_activity")
     )
     if available_now:
@@ -113,6 +137,10 @@ def start_daily_activity(
 
 
 def read_daily_activity(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(root, "marts", "daily_activity")).select(
-        "account_id", "activity_date", "usage_events", "logins", "active_contacts"
+    """Current figures: the deltas of all micro-batches summed per account and day."""
+    deltas = spark.read.parquet(os.path.join(root, "deltas"))
+    return deltas.groupBy(*KEYS).agg(
+        F.sum("usage_events").cast("bigint").alias("usage_events"),
+        F.sum("logins").cast("bigint").alias("logins"),
+        F.sum("new_contacts").cast("bigint").alias("active_contacts"),
     )

@@ -66,16 +66,22 @@ def test_daily_activity_restart_and_late_rows(spark, scratch_dir):
         usage = ingest.read_landing(spark, os.path.join(landing, "usage_events-*"), "usage_events")
         logins = ingest.read_landing(spark, os.path.join(landing, "login_events-*"), "login_events")
         events = activity.narrow_usage(usage).unionByName(activity.narrow_logins(logins))
-        fold = activity.DailyActivityFold(os.path.join(root, "_events"), os.path.join(root, "daily"))
-        (events.writeStream.foreachBatch(fold).option("checkpointLocation", os.path.join(root, "_ck"))
-         .trigger(availableNow=True).start().awaitTermination())
+        activity.run_fold(activity.unique_events(events), root).awaitTermination()
         return {(r.account_id, str(r.activity_date)): (r.usage_events, r.logins, r.active_contacts)
-                for r in spark.read.parquet(os.path.join(root, "daily")).collect()}
+                for r in activity.read_daily_activity(spark, root).collect()}
 
     assert run() == {("a1", "2023-12-05"): (2, 1, 2)}
     land(spark, landing, "usage_events", USAGE_2, 2)
     land(spark, landing, "login_events", LOGINS_2, 2)
     assert run() == {("a1", "2023-12-05"): (3, 2, 4), ("a1", "2022-01-01"): (1, 0, 1)}
+    # Replaying the second micro-batch (its new events e5, e6 and l2) rewrites
+    # that batch's partitions: the figures stay.
+    fold = activity.DailyActivityFold(root)
+    replay = activity.unique_events(
+        activity.narrow_usage(raw(spark, "usage_events", USAGE_2[2:4])).unionByName(
+            activity.narrow_logins(raw(spark, "login_events", LOGINS_2[1:]))))
+    fold(replay, 1)
+    assert run() == {("a1", "2023-12-05"): (3, 2, 4), ("a1", "2022-01-01"): (1, 0, 1)}
 
 
 def test_sync_rerun_replaces_outputs(spark, data_root, scratch_dir):
