@@ -26,6 +26,24 @@ SESSION_SETTINGS = {
 }
 
 
+# Streaming state (the ids seen by de-duplication) grows with the history;
+# RocksDB keeps it on local disk with only a cache in memory.
+STATE_STORE_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+
+
+def configure_streaming(spark: SparkSession) -> SparkSession:
+    """Use the RocksDB state store unless the session already names one.
+
+    The provider is recorded in each query's checkpoint, so a restarted query
+    keeps the provider it started with.
+    """
+    current = spark.conf.get(STATE_STORE_KEY, None)
+    if not current or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(STATE_STORE_KEY, STATE_STORE_PROVIDER)
+    return spark
+
+
 def configure_session(spark: SparkSession) -> SparkSession:
     """Apply the runtime settings the models rely on (time zone UTC, AQE)."""
     for key, value in SESSION_SETTINGS.items():

@@ -28,6 +28,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revlens.config import configure_streaming
 from revlens.functions.columns import try_parse_text_time
 from revlens.sources.schemas import raw_schema
 
@@ -128,6 +129,7 @@ def start_daily_activity(
 
 
 def run_fold(unique: DataFrame, root: str, available_now: bool = True):
+    configure_streaming(unique.sparkSession)
     writer = unique.writeStream.foreachBatch(DailyActivityFold(root)).option(
         "checkpointLocation", os.path.join(root, "_checkpoints", "daily_activity")
     )

@@ -9,7 +9,7 @@ own checkpoint, so a restart after a stop neither loses nor repeats rows.
 De-duplication keeps the ids seen so far in the state store without a
 watermark: a redelivery arriving any time later is still dropped and no row
 is ever discarded for being late.  The state is spread over the shuffle
-partitions by id; use the RocksDB state store provider for large histories.
+partitions by id and kept in the RocksDB state store.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from revlens.config import configure_streaming
 from revlens.functions.columns import try_parse_text_time
 from revlens.operators.conform import conform
 from revlens.sources.schemas import CONFORMED, raw_schema
@@ -75,6 +76,7 @@ def start_ingest(
     processing_time: str | None = None,
 ) -> list[StreamingQuery]:
     """Start the fact and quarantine queries of one streamed table."""
+    configure_streaming(raw.sparkSession)
     good, bad = split_stream(raw, table)
     time_col = CONFORMED[table][-1][0]
     fact = (
