@@ -11,7 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Session settings every entry point applies: UTC for all date logic, adaptive
@@ -51,6 +51,26 @@ def configure_session(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def checkpoint_dir(spark: SparkSession) -> str | None:
+    """The shared checkpoint folder the session names, if any."""
+    return spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+
+
+def materialise(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it from there.
+
+    A reliable checkpoint cuts the lineage and survives the loss of an
+    executor.  Without a checkpoint folder the plan is returned unchanged
+    (it is then recomputed by each consumer, with the same result).
+    """
+    spark = df.sparkSession
+    if not checkpoint_dir(spark):
+        return df
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
+    return df.checkpoint(eager=True)
+
+
 def _ts_text(value: datetime) -> str:
     return f"{value.year:04d}-" + value.strftime("%m-%d %H:%M:%S")
 

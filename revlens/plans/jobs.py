@@ -18,7 +18,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.config import Settings, configure_session
+from revlens.config import Settings, checkpoint_dir, configure_session, materialise
 from revlens.operators import audits
 from revlens.operators.conform import conform
 from revlens.operators.dedupe import dedupe_by_id, merge_account_versions
@@ -38,7 +38,7 @@ def shared_root(spark: SparkSession, name: str = "revlens") -> str:
     The session must name ``spark.checkpoint.dir`` (a folder every executor
     can reach); a job run without an explicit warehouse writes below it.
     """
-    base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    base = checkpoint_dir(spark)
     if not base:
         raise ValueError("set spark.checkpoint.dir to a shared folder or pass a warehouse root")
     return os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
@@ -246,6 +246,8 @@ def merge_accounts_run(spark: SparkSession, extract: DataFrame, root: str) -> Da
         current = None  # first load
     merged = merge_account_versions(current, extract)
     if current is not None:
-        merged = merged.checkpoint(eager=True)
+        if not checkpoint_dir(spark):
+            raise ValueError("merging into an existing table needs spark.checkpoint.dir")
+        merged = materialise(merged)
     merged.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path).select(*extract.columns)

@@ -12,7 +12,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from revlens.config import Settings
+from revlens.config import Settings, materialise
 from revlens.plans import activation as act
 from revlens.plans import dashboards as dash
 from revlens.plans import marts
@@ -47,7 +47,7 @@ class RevOpsModels:
         if name in object.__getattribute__(self, "shared") and isinstance(value, DataFrame):
             done = object.__getattribute__(self, "__dict__").setdefault("_materialised", {})
             if name not in done:
-                done[name] = value.checkpoint(eager=True)
+                done[name] = materialise(value)
             return done[name]
         return value
 

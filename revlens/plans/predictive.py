@@ -20,7 +20,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from revlens.config import Settings
+from revlens.config import Settings, materialise
 from revlens.functions.columns import month_start
 from revlens.plans import scores as sc
 
@@ -60,7 +60,7 @@ def _fit_and_score(
     # Fitting and scoring pass over the features several times; checkpoint
     # them once (reliably, to the shared checkpoint folder) so the upstream
     # plan runs once and survives the loss of an executor.
-    prepared = data.withColumn("in_holdout", in_holdout(F.col(key), seed)).checkpoint(eager=True)
+    prepared = materialise(data.withColumn("in_holdout", in_holdout(F.col(key), seed)))
     train = prepared.where(~F.col("in_holdout") & F.col(label).isNotNull()).withColumn(
         "_label", F.col(label).cast("double")
     )
@@ -208,7 +208,7 @@ def expansion_propensity(train: DataFrame, current: DataFrame, seed: int = DEFAU
         LogisticRegression(featuresCol="features", labelCol="_label", regParam=0.01, maxIter=MAX_ITER,
                            tol=TOLERANCE),
     ]
-    t = train.withColumn("in_holdout", in_holdout(F.col("account_id"), seed)).checkpoint(eager=True)
+    t = materialise(train.withColumn("in_holdout", in_holdout(F.col("account_id"), seed)))
     model = Pipeline(stages=stages).fit(
         t.where(~F.col("in_holdout")).withColumn("_label", F.col("expanded").cast("double"))
     )
@@ -251,7 +251,7 @@ def account_segmentation(features: DataFrame, k: int = 5, seed: int = DEFAULT_SE
         StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True),
         KMeans(featuresCol="features", predictionCol="segment", k=k, seed=seed, maxIter=50),
     ])
-    logged = logged.checkpoint(eager=True)
+    logged = materialise(logged)
     model = pipeline.fit(logged)
     out = model.transform(logged).select("account_id", F.col("segment").cast("bigint"))
     return out.join(features, "account_id")
