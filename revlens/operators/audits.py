@@ -78,20 +78,24 @@ def orphan_keys(child: DataFrame, column: str, parent: DataFrame, parent_column:
 
     The child is first reduced to one row per referenced value with its row
     count, so a value that a third of all rows share costs one row in the
-    anti join, not a third of the table in one task.
+    join, not a third of the table in one task.  A left join to the distinct
+    parent keys then marks the values that have a parent.
     """
     per_value = child.groupBy(F.col(column).alias("_ref")).agg(F.count(F.lit(1)).alias("_n"))
-    parents = parent.select(F.col(parent_column).alias("_ref")).where(F.col("_ref").isNotNull()).distinct()
-    dangling = per_value.where(F.col("_ref").isNotNull()).join(parents, "_ref", "left_anti")
-    totals = per_value.agg(
-        F.sum("_n").alias("child_rows"),
-        F.sum(F.when(F.col("_ref").isNull(), F.col("_n")).otherwise(0)).alias("null_refs"),
+    parents = (
+        parent.select(F.col(parent_column).alias("_ref"))
+        .where(F.col("_ref").isNotNull())
+        .distinct()
+        .withColumn("_found", F.lit(True))
     )
-    orphan_refs = dangling.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint")).scalar()
-    return totals.select(
-        F.coalesce(F.col("child_rows"), F.lit(0)).cast("bigint").alias("child_rows"),
-        F.coalesce(F.col("null_refs"), F.lit(0)).cast("bigint").alias("null_refs"),
-        orphan_refs.alias("orphan_refs"),
+    marked = per_value.join(parents, "_ref", "left")
+    ref, n = F.col("_ref"), F.col("_n")
+    return marked.agg(
+        F.coalesce(F.sum(n), F.lit(0)).cast("bigint").alias("child_rows"),
+        F.coalesce(F.sum(F.when(ref.isNull(), n).otherwise(0)), F.lit(0)).cast("bigint").alias("null_refs"),
+        F.coalesce(F.sum(F.when(ref.isNotNull() & F.col("_found").isNull(), n).otherwise(0)), F.lit(0))
+        .cast("bigint")
+        .alias("orphan_refs"),
     )
 
 
