@@ -85,8 +85,12 @@ class Settings:
     0 instead of 1 first-month events for an account without any.
     ``contiguous_bands`` makes every band a half-open range (medium risk is
     30 <= score < 70), so a score such as 69.5 is no longer left in a gap.
-    All corrections are off by default, which reproduces the original
-    figures.
+    ``single_grain`` stops the dashboards from repeating an account per
+    subscription: the unified dashboard takes one profile and one signal row
+    per account (renewal risk: the worst of its subscriptions), and the
+    revenue table one subscription summary per account (lowest health,
+    nearest renewal).  All corrections are off by default, which reproduces
+    the original figures.
     """
 
     as_of: datetime = datetime(2024, 1, 1)
@@ -94,6 +98,7 @@ class Settings:
     window_end_exclusive: bool = False
     true_zero_events: bool = False
     contiguous_bands: bool = False
+    single_grain: bool = False
 
     @property
     def clock(self) -> datetime:

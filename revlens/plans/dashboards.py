@@ -159,6 +159,26 @@ def executive_dashboard(
     )
 
 
+def one_signal_row(signals: DataFrame) -> DataFrame:
+    """Account signals reduced to one row per account: the account-level
+    bands are equal on every row; renewal risk is the worst of them."""
+    rank = F.when(F.col("renewal_risk") == "high", 3).when(F.col("renewal_risk") == "medium", 2).otherwise(1)
+    return signals.groupBy("account_id").agg(
+        F.first("churn_risk").alias("churn_risk"),
+        F.first("product_adoption_status").alias("product_adoption_status"),
+        F.max("csm_alert_flag").alias("csm_alert_flag"),
+        F.max_by("renewal_risk", rank).alias("renewal_risk"),
+    )
+
+
+def one_health_row(sub_health: DataFrame) -> DataFrame:
+    """Subscription health reduced to one row per account."""
+    return sub_health.groupBy("account_id").agg(
+        F.min("sub_health_score").alias("sub_health_score"),
+        F.min("days_to_renewal").alias("days_to_renewal"),
+    )
+
+
 def revenue_expansion(
     billing: DataFrame, expansion: DataFrame, sub_health: DataFrame, scores: DataFrame
 ) -> DataFrame:

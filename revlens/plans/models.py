@@ -182,16 +182,21 @@ class RevOpsModels:
 
     @cached_property
     def executive_dashboard(self) -> DataFrame:
+        if self.settings.single_grain:
+            profile = self.customer_360_single_grain
+            signals = dash.one_signal_row(self.account_signals)
+        else:
+            profile, signals = self.customer_360, self.account_signals
         return dash.executive_dashboard(
-            self.customer_360, self.account_score, self.account_signals, self.expansion_cohort,
-            self.monthly_funnel,
+            profile, self.account_score, signals, self.expansion_cohort, self.monthly_funnel
         )
 
     @cached_property
     def revenue_expansion(self) -> DataFrame:
-        return dash.revenue_expansion(
-            self.core.billing, self.expansion_cohort, self.subscription_health, self.account_score
-        )
+        health = self.subscription_health
+        if self.settings.single_grain:
+            health = dash.one_health_row(health)
+        return dash.revenue_expansion(self.core.billing, self.expansion_cohort, health, self.account_score)
 
     # ------------------------------------------------------------ publishing order
     SCORE_TABLES = [

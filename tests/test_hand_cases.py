@@ -184,6 +184,8 @@ def test_g13_row_multiplication(spark):
     assert m.expansion_cohort.count() == 2 and m.customer_360.count() == 2 and m.account_signals.count() == 2
     assert m.customer_360_single_grain.count() == 1
     assert m.executive_dashboard.count() == 8 and m.revenue_expansion.count() == 4
+    single = RevOpsModels(m.core, Settings(single_grain=True))
+    assert single.executive_dashboard.count() == 2 and single.revenue_expansion.count() == 2
 
 
 def test_g14_usage_and_features_without_login(spark):
