@@ -138,11 +138,61 @@ def run_fold(unique: DataFrame, root: str, available_now: bool = True):
     return writer.queryName("daily_activity").start()
 
 
-def read_daily_activity(spark: SparkSession, root: str) -> DataFrame:
-    """Current figures: the deltas of all micro-batches summed per account and day."""
+def _latest_base(spark: SparkSession, root: str) -> tuple[DataFrame | None, int]:
+    """The newest compacted base table and the last micro-batch it holds."""
+    try:
+        bases = spark.read.parquet(os.path.join(root, "base"))
+    except AnalysisException:
+        return None, -1
+    upto = bases.agg(F.max("upto_batch")).first()[0]
+    return bases.where(F.col("upto_batch") == upto).drop("upto_batch"), int(upto)
+
+
+def _newer_deltas(spark: SparkSession, root: str, after: int) -> DataFrame:
     deltas = spark.read.parquet(os.path.join(root, "deltas"))
-    return deltas.groupBy(*KEYS).agg(
+    return deltas.where(F.col("batch_id") > after).select(*KEYS, "usage_events", "logins", "new_contacts")
+
+
+def _summed(frames: list[DataFrame]) -> DataFrame:
+    rows = frames[0]
+    for f in frames[1:]:
+        rows = rows.unionByName(f)
+    return rows.groupBy(*KEYS).agg(
         F.sum("usage_events").cast("bigint").alias("usage_events"),
         F.sum("logins").cast("bigint").alias("logins"),
-        F.sum("new_contacts").cast("bigint").alias("active_contacts"),
+        F.sum("new_contacts").cast("bigint").alias("new_contacts"),
+    )
+
+
+def read_daily_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Current figures: the latest compacted base plus the deltas after it."""
+    base, upto = _latest_base(spark, root)
+    frames = [_newer_deltas(spark, root, upto)] + ([base] if base is not None else [])
+    return _summed(frames).select(
+        *KEYS, "usage_events", "logins", F.col("new_contacts").alias("active_contacts")
+    )
+
+
+def compact_daily_activity(spark: SparkSession, root: str) -> int:
+    """Fold the deltas into a new base version; returns the last batch it holds.
+
+    Each version is written to its own folder (``base/upto_batch=N``), so
+    readers never see a half-written base, and rerunning the same
+    compaction rewrites the same folder.  Readers take the newest version
+    and add only the deltas after it.  Deltas of batches committed while
+    compacting are left for the next compaction.
+    """
+    base, upto = _latest_base(spark, root)
+    last = spark.read.parquet(os.path.join(root, "deltas")).agg(F.max("batch_id")).first()[0]
+    if last is None or int(last) <= upto:
+        return upto
+    newer = (
+        spark.read.parquet(os.path.join(root, "deltas"))
+        .where((F.col("batch_id") > upto) & (F.col("batch_id") <= int(last)))
+        .select(*KEYS, "usage_events", "logins", "new_contacts")
     )
+    folded = _summed([newer] + ([base] if base is not None else []))
+    (folded.withColumn("upto_batch", F.lit(int(last)).cast("bigint"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("upto_batch").parquet(os.path.join(root, "base")))
+    return int(last)

@@ -82,6 +82,15 @@ def test_daily_activity_restart_and_late_rows(spark, scratch_dir):
             activity.narrow_logins(raw(spark, "login_events", LOGINS_2[1:]))))
     fold(replay, 1)
     assert run() == {("a1", "2023-12-05"): (3, 2, 4), ("a1", "2022-01-01"): (1, 0, 1)}
+    # Compaction folds the deltas into a base version; the figures stay, and
+    # a batch after it is added on top.
+    assert activity.compact_daily_activity(spark, root) == 1
+    assert activity.compact_daily_activity(spark, root) == 1
+    fold(activity.unique_events(activity.narrow_logins(raw(spark, "login_events", [
+        {"login_event_id": "l9", "account_id": "a1", "contact_id": "c1", "login_time": "2022-01-01 10:00"}]))), 2)
+    assert {(r.account_id, str(r.activity_date)): (r.usage_events, r.logins, r.active_contacts)
+            for r in activity.read_daily_activity(spark, root).collect()} == {
+        ("a1", "2023-12-05"): (3, 2, 4), ("a1", "2022-01-01"): (1, 1, 1)}
 
 
 def test_sync_rerun_replaces_outputs(spark, data_root, scratch_dir):
