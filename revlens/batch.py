@@ -193,6 +193,14 @@ def revenue_expansion(spark: SparkSession, source_dir: str) -> DataFrame:
     return models(spark, source_dir).revenue_expansion
 
 
+def owner_pipeline(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models(spark, source_dir).owner_pipeline
+
+
+def renewal_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models(spark, source_dir).renewal_calendar
+
+
 # ---------------------------------------------------------------- derived and audited tables
 
 

@@ -206,3 +206,50 @@ __all__ = [
     "executive_metrics",
     "revenue_expansion",
 ]
+
+
+def owner_pipeline(deals: DataFrame) -> DataFrame:
+    """Pipeline per deal owner: deals, open deals and amount, alert counts and
+    the mean health of open deals.
+
+    ``deals`` is one row per opportunity with its health score and alert
+    type.  A NULL owner is a group of its own; partial aggregation keeps an
+    owner with a large share of all deals cheap.
+    """
+    is_open = F.col("closed_at").isNull()
+    alert = F.col("alert_type")
+    return deals.groupBy("owner_user_id").agg(
+        F.count(F.lit(1)).cast("bigint").alias("deals"),
+        F.count_if(is_open).cast("bigint").alias("open_deals"),
+        F.coalesce(F.sum(F.when(is_open, F.col("amount"))), F.lit(0.0)).alias("open_pipeline_amount"),
+        F.count_if(alert == "stalling").cast("bigint").alias("stalling_deals"),
+        F.count_if(alert == "high_value").cast("bigint").alias("high_value_deals"),
+        F.count_if(alert == "close_loss_risk").cast("bigint").alias("close_loss_risk_deals"),
+        F.avg(F.when(is_open, F.col("health_score"))).alias("avg_open_deal_health"),
+    )
+
+
+RENEWAL_MONTHS = 12
+AT_RISK_HEALTH = 40
+
+
+def renewal_calendar(subscriptions: DataFrame, sub_health: DataFrame, settings) -> DataFrame:
+    """Active subscriptions renewing in each of the next twelve months, with
+    the recurring revenue up for renewal and the part at risk (subscription
+    health below 40)."""
+    first = F.trunc(F.to_date(settings.as_of_col()), "month")
+    month = F.trunc(F.to_date(F.col("renewal_date")), "month")
+    renewing = (
+        subscriptions.where(F.col("is_active"))
+        .select("subscription_id", "renewal_date")
+        .join(sub_health.select("subscription_id", "plan_mrr", "sub_health_score"), "subscription_id")
+        .withColumn("renewal_month", month)
+        .where((F.col("renewal_month") >= first) & (F.col("renewal_month") < F.add_months(first, RENEWAL_MONTHS)))
+    )
+    at_risk = F.col("sub_health_score") < AT_RISK_HEALTH
+    return renewing.groupBy("renewal_month").agg(
+        F.count(F.lit(1)).cast("bigint").alias("renewing_subscriptions"),
+        F.sum("plan_mrr").alias("renewing_mrr"),
+        F.count_if(at_risk).cast("bigint").alias("at_risk_subscriptions"),
+        F.coalesce(F.sum(F.when(at_risk, F.col("plan_mrr"))), F.lit(0.0)).alias("at_risk_mrr"),
+    )

@@ -11,6 +11,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from revlens.config import Settings, materialise
 from revlens.plans import activation as act
@@ -198,6 +199,19 @@ class RevOpsModels:
             health = dash.one_health_row(health)
         return dash.revenue_expansion(self.core.billing, self.expansion_cohort, health, self.account_score)
 
+    @cached_property
+    def owner_pipeline(self) -> DataFrame:
+        deals = self._deal_rows.withColumn(
+            "alert_type",
+            act.alert_type(F.col("created_at"), F.col("closed_at"), F.col("amount"), F.col("health_score"),
+                           self.settings),
+        )
+        return dash.owner_pipeline(deals)
+
+    @cached_property
+    def renewal_calendar(self) -> DataFrame:
+        return dash.renewal_calendar(self.core.subscriptions, self.subscription_health, self.settings)
+
     # ------------------------------------------------------------ publishing order
     SCORE_TABLES = [
         "account_score", "contact_score", "lead_score", "account_nps", "opportunity_health",
@@ -213,5 +227,5 @@ class RevOpsModels:
     ]
     DASHBOARD_TABLES = [
         "activation_conversion_funnel", "engagement_usage", "executive_metrics",
-        "executive_dashboard", "revenue_expansion",
+        "executive_dashboard", "revenue_expansion", "owner_pipeline", "renewal_calendar",
     ]

@@ -16,7 +16,8 @@ MODELS = [
     "activation_conversion_funnel", "engagement_usage", "executive_metrics",
     "executive_dashboard", "revenue_expansion", "account_score_history", "key_uniqueness_audit",
     "orphan_key_audit", "source_freshness", "validate_raw_sources", "dedupe_usage_events",
-    "merge_account_versions", "approx_active_contacts", "approx_monthly_active",
+    "merge_account_versions", "approx_active_contacts", "approx_monthly_active", "owner_pipeline",
+    "renewal_calendar",
 ]
 
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "PythonUDF", "CartesianProduct",
