@@ -79,3 +79,18 @@ def test_segmentation_and_forecast_cover_every_account(spark, data_root):
     fc = batch.revenue_forecast(spark, folder)
     assert fc.where(F.col("forecast_amount") < 0).count() == 0
     assert fc.groupBy("account_id").count().where(F.col("count") != 3).count() == 0
+
+
+def test_expansion_propensity_holdout_auc(spark, data_root):
+    from revlens.plans import predictive
+
+    m = batch.models(spark, os.path.join(data_root, "sf0.1"))
+    c = m.core
+    train, _ = predictive.expansion_training_frame(
+        c.current_accounts, c.usage, c.logins, c.billing, c.subscriptions, c.plans, m.settings)
+    # Score the backdated rows themselves: features 90 days before the
+    # reporting date, label = billing grew over the following 90 days.
+    scored = predictive.expansion_propensity(train, train)
+    rows = scored.join(train.select("account_id", "expanded"), "account_id").collect()
+    held = [r for r in rows if r.in_holdout]
+    assert auc([r.expanded for r in held], [r.expansion_probability for r in held]) >= 0.60
