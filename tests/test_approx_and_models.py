@@ -94,3 +94,11 @@ def test_expansion_propensity_holdout_auc(spark, data_root):
     rows = scored.join(train.select("account_id", "expanded"), "account_id").collect()
     held = [r for r in rows if r.in_holdout]
     assert auc([r.expanded for r in held], [r.expansion_probability for r in held]) >= 0.60
+
+
+def test_segmentation_is_repeatable(spark, data_root):
+    folder = os.path.join(data_root, "sf0.01")
+    first = {r.account_id: r.segment for r in batch.account_segmentation(spark, folder).collect()}
+    again = {r.account_id: r.segment for r in batch.account_segmentation(spark, folder).collect()}
+    assert first == again
+    assert 2 <= len(set(first.values())) <= 5
