@@ -2,8 +2,8 @@
 
 Layout: ``<root>/<layer>/<table>`` with layers ``staging`` (typed sources;
 the core layer reads the same files, so facts are not written twice),
-``scores``, ``marts``, ``activation``, ``dashboards``, ``quarantine`` and
-``exports``.  Every write replaces its table whole, so rerunning a job after
+``audits``, ``scores``, ``marts``, ``activation``, ``dashboards``,
+``quarantine`` and ``exports``.  Every write replaces its table whole, so rerunning a job after
 a failure gives the same tables and never appends twice.  Tables are written
 in dependency order and downstream models read the written tables back,
 which also cuts the lineage of long plans.
@@ -103,6 +103,7 @@ def full_refresh(spark: SparkSession, source_dir: str, root: str, settings: Sett
     """
     settings = settings or Settings()
     core = raw_to_core(spark, source_dir, root)
+    audit_names = publish_audits(spark, source_dir, root, core, settings)
     m = RevOpsModels
     written = _publish_layers(spark, core, settings, root, [
         ("scores", m.SCORE_TABLES),
@@ -110,7 +111,27 @@ def full_refresh(spark: SparkSession, source_dir: str, root: str, settings: Sett
         ("activation", m.ACTIVATION_TABLES),
         ("dashboards", m.DASHBOARD_TABLES),
     ])
-    return published_summary(spark, root, {STAGING: RAW_TABLE_NAMES, **_layers_of(written)})
+    return published_summary(
+        spark, root, {STAGING: RAW_TABLE_NAMES, AUDITS: audit_names, **_layers_of(written)}
+    )
+
+
+AUDITS = "audits"
+
+
+def publish_audits(spark: SparkSession, source_dir: str, root: str, core: CoreTables,
+                   settings: Settings) -> list[str]:
+    """Write the data-quality reports of the landed extracts to the audits layer."""
+    raw = read_raw_tables(spark, source_dir)
+    reports = {
+        "key_uniqueness_audit": audits.key_uniqueness_audit(raw),
+        "orphan_key_audit": audits.orphan_key_audit(raw),
+        "source_freshness": audits.source_freshness(core.by_source_name(), settings),
+        "validate_raw_sources": audits.validate_raw_sources(raw),
+    }
+    for name, df in reports.items():
+        write_table(df, root, AUDITS, name)
+    return list(reports)
 
 
 def _layers_of(written: dict[str, DataFrame]) -> dict[str, list[str]]:

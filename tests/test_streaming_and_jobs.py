@@ -150,3 +150,13 @@ def test_validation_findings_and_quarantine(spark, scratch_dir):
     good, bad = audits.split_valid("usage_events", usage)
     assert sorted(r.event_id for r in good.collect()) == ["e4", "e5"]
     assert bad.count() == 3 and "problems" in bad.columns
+
+
+def test_full_refresh_publishes_every_layer(spark, data_root, scratch_dir):
+    folder = os.path.join(data_root, "sf0.001")
+    summary = {(r.layer, r.table_name): r.rows for r in jobs.full_refresh(spark, folder, scratch_dir).collect()}
+    layers = {layer for layer, _ in summary}
+    assert layers == {"staging", "audits", "scores", "marts", "activation", "dashboards"}
+    assert summary[("audits", "key_uniqueness_audit")] == 12
+    assert summary[("scores", "account_score")] == batch.account_score(spark, folder).count()
+    assert summary[("dashboards", "executive_dashboard")] == batch.executive_dashboard(spark, folder).count()
