@@ -271,7 +271,8 @@ def _profile_parts(
             F.count_distinct("contact_id").alias("contact_count"),
             F.min_by(
                 F.struct(F.col("contact_id").alias("id"), F.col("email").alias("email")),
-                F.struct(F.col("created_at"), F.col("contact_id")),
+                # Earliest creation first; a contact without a creation time last.
+                F.struct(F.col("created_at").isNull(), F.col("created_at"), F.col("contact_id")),
             ).alias("primary"),
         )
         .select(
