@@ -217,8 +217,17 @@ FROM nps_responses WHERE score IS NOT NULL AND (score < 0 OR score > 10)"""
     ]
 )
 
+# The date dimension: one row per UTC day from the first to the last bill.
+CONFORM_DATES_SQL = f"""
+SELECT strftime(d, '%Y%m%d') AS date_id, CAST(d AS TIMESTAMP) AS full_date
+FROM (SELECT min(CAST(billing_date AS DATE)) AS lo, max(CAST(billing_date AS DATE)) AS hi
+      FROM ({TYPED_BILLING}) b) r,
+     unnest(generate_series(CAST(r.lo AS TIMESTAMP), CAST(r.hi AS TIMESTAMP), INTERVAL 1 DAY)) t(d)
+WHERE r.lo IS NOT NULL"""
+
 REFERENCE_SQL = {
     **CONFORM_SQL,
+    "conform_dates": CONFORM_DATES_SQL,
     "dedupe_usage_events": DEDUPE_USAGE_EVENTS_SQL,
     "merge_account_versions": MERGE_ACCOUNT_VERSIONS_SQL,
     "key_uniqueness_audit": KEY_UNIQUENESS_AUDIT_SQL,
