@@ -190,10 +190,8 @@ def expansion_cohort(
 FUNNEL_COUNTS = ["leads", "contacts", "accounts", "activations", "expansions", "churns"]
 
 
-def _monthly_distinct(df: DataFrame, month: Column, key: str, tag: str) -> DataFrame:
-    return df.groupBy(month.alias("month")).agg(
-        F.count_distinct(key).alias("n")
-    ).select("month", F.lit(tag).alias("tag"), "n")
+def _tagged_ids(df: DataFrame, month: Column, key: str, tag: str) -> DataFrame:
+    return df.select(month.alias("month"), F.lit(tag).alias("tag"), F.col(key).alias("id"))
 
 
 def monthly_funnel(
@@ -207,21 +205,24 @@ def monthly_funnel(
 ) -> DataFrame:
     """Six independent monthly counts aligned by month, with their ratios.
 
-    The counts are stacked and grouped once by month instead of chained full
-    outer joins (each of which would need its own shuffle on a coalesced
-    key).  A NULL month never merges, so the grouping key carries the count's
-    tag for NULL months: each count with a NULL month keeps its own row.
+    The (month, count, id) triples of all six counts are stacked and made
+    distinct in one shuffle, then counted per month in a second one, instead
+    of a distinct count per source and a chain of full outer joins on a
+    coalesced month.  A NULL id is kept as a triple but not counted, so a
+    month whose ids are all NULL still has its row.  A NULL month never
+    merges: the grouping key carries the count's tag for NULL months, so each
+    count with a NULL month keeps its own row.
     """
     parts = [
-        _monthly_distinct(leads, month_start(F.col("created_at")), "lead_id", "leads"),
-        _monthly_distinct(contacts, month_start(F.col("created_at")), "contact_id", "contacts"),
-        _monthly_distinct(accounts, month_start(F.col("created_at")), "account_id", "accounts"),
-        _monthly_distinct(
+        _tagged_ids(leads, month_start(F.col("created_at")), "lead_id", "leads"),
+        _tagged_ids(contacts, month_start(F.col("created_at")), "contact_id", "contacts"),
+        _tagged_ids(accounts, month_start(F.col("created_at")), "account_id", "accounts"),
+        _tagged_ids(
             activation.where(F.col("activated")), F.trunc(F.col("activation_date"), "month"),
             "account_id", "activations",
         ),
-        _monthly_distinct(expansion, F.col("expansion_month"), "account_id", "expansions"),
-        _monthly_distinct(
+        _tagged_ids(expansion, F.col("expansion_month"), "account_id", "expansions"),
+        _tagged_ids(
             churn.where(F.col("churn_label") == 1), month_start(F.col("churn_date")),
             "account_id", "churns",
         ),
@@ -229,9 +230,10 @@ def monthly_funnel(
     stacked = parts[0]
     for p in parts[1:]:
         stacked = stacked.unionByName(p)
+    stacked = stacked.distinct()
     null_tag = F.when(F.col("month").isNull(), F.col("tag"))
     grouped = stacked.groupBy("month", null_tag.alias("null_tag")).agg(
-        *[F.sum(F.when(F.col("tag") == t, F.col("n")).otherwise(0)).cast("bigint").alias(t) for t in FUNNEL_COUNTS]
+        *[F.count(F.when(F.col("tag") == t, F.col("id"))).cast("bigint").alias(t) for t in FUNNEL_COUNTS]
     )
 
     def ratio(a: str, b: str) -> Column:
