@@ -258,3 +258,21 @@ def test_opt_in_corrections_leave_defaults_alone(spark):
     default = RevOpsModels(c)
     assert one(default.account_signals, account_id=A).churn_risk == "low"
     assert one(default.activation_cohort, account_id="acct-b").events_30d == 1
+
+
+def test_two_clocks(spark):
+    usage = [{"event_id": "u1", "account_id": A, "event_timestamp": "2023-12-20 10:00:00"}]
+    opp = [{"oppt_id": "o1", "account_id": A, "created_at": "2023-12-25 00:00:00", "amount": 10}]
+    sub = [{"subscription_id": "s1", "account_id": A, "plan_id": "p29", "is_active": True,
+            "renewal_date": "2024-03-01 00:00:00"}]
+    c = core(spark, accounts=[account()], usage_events=usage, opportunities=opp, subscriptions=sub, plans=[PLAN_29])
+    same = RevOpsModels(c)
+    assert one(same.opportunity_health).engagement_risk == 0
+    assert one(same.subscription_health).days_to_renewal == 60
+    later = RevOpsModels(c, Settings(now=datetime(2024, 2, 1)))
+    assert one(later.opportunity_health).engagement_risk == 40
+    assert one(later.subscription_health).days_to_renewal == 29
+    # The reporting date still drives the windows and the deal age.
+    assert one(later.account_score).usage_score == one(same.account_score).usage_score
+    assert one(later.opportunity_health).time_in_stage_risk == 10
+    assert one(later.opportunity_health).updated_at == datetime(2024, 2, 1)
