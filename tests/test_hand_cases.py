@@ -276,3 +276,20 @@ def test_two_clocks(spark):
     assert one(later.account_score).usage_score == one(same.account_score).usage_score
     assert one(later.opportunity_health).time_in_stage_risk == 10
     assert one(later.opportunity_health).updated_at == datetime(2024, 2, 1)
+
+
+def test_bounded_windows_exclude_later_rows(spark):
+    usage = [{"event_id": f"u{i}", "account_id": A, "contact_id": "c1", "event_timestamp": t}
+             for i, t in enumerate(["2023-12-20 10:00:00", "2024-01-05 10:00:00"])]
+    logins = [{"login_event_id": "l1", "account_id": A, "login_time": "2024-01-02 08:00:00"}]
+    c = core(spark, accounts=[account()], usage_events=usage, login_events=logins)
+    open_ended = one(RevOpsModels(c).account_score)
+    bounded = one(RevOpsModels(c, Settings(window_end_exclusive=True)).account_score)
+    assert open_ended.usage_score == pytest.approx(0.8 * 2 + 2 + 6)
+    assert bounded.usage_score == pytest.approx(0.8 * 1 + 1 + 6)
+    assert open_ended.product_adoption_score == pytest.approx(r2_py(5 / 3 + 10 / 3))
+    assert bounded.product_adoption_score == pytest.approx(r2_py(5 / 3))
+
+
+def r2_py(x: float) -> float:
+    return round(x + 1e-9, 2)
