@@ -41,3 +41,20 @@ def test_profile_repeats_once_per_subscription(spark, data_root):
     assert batch.customer_360(spark, folder).count() == expected
     assert batch.account_signals(spark, folder).count() == expected
     assert batch.customer_360_single_grain(spark, folder).count() == accounts.count()
+
+
+def test_history_snapshot_equals_bounded_score(spark, data_root):
+    from datetime import datetime
+
+    from pyspark.sql import functions as F
+
+    from revlens.config import Settings
+    from revlens.plans.models import RevOpsModels
+
+    folder = os.path.join(data_root, "odd")
+    snap = batch.account_score_history(spark, folder).where(F.col("snapshot_date") == datetime(2024, 1, 1))
+    m = RevOpsModels(batch.models(spark, folder).core, Settings(window_end_exclusive=True))
+    created = m.core.accounts.where(F.col("created_at") < datetime(2024, 1, 1)).select("account_id").distinct()
+    direct = m.account_score.join(created, "account_id", "left_semi").drop("updated_at")
+    cols = [c for c in direct.columns]
+    assert normalise(snap.select(*cols).collect()) == normalise(direct.select(*cols).collect())
