@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revlens.llm.byte_bpe import decode, encode, read_ranks
 from revlens.llm.decontamination import find_benchmark_passages, hit_words
 from revlens.llm.near_duplicates import near_duplicate_groups
+from revlens.llm.repeated_lines import drop_repeated_lines
+from revlens.llm.sharding import assign_shards, sort_key
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -26,3 +31,36 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
         "row.doc_id", "found.n_words", hit_words().alias("n_hit"), F.size("found.items").cast("long").alias("n_items"),
         F.sha2(F.concat_ws(",", "found.items"), 256).alias("items_sha256"),
     ).withColumn("contaminated", F.col("n_hit") > 0)
+
+
+def byte_pair_tokens(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
+    """Encode every document with a byte-level vocabulary and decode it again.
+
+    ``vocabulary`` is the rank file; by default the multilingual one in
+    ``TOKENIZER_DIR``.
+    """
+    ranks = read_ranks(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    tokens = _table(spark, folder, "documents").select("doc_id", encode(F.col("text"), ranks).alias("tokens"))
+    return tokens.select("doc_id", "tokens", decode(F.col("tokens"), ranks).alias("text")).select(
+        "doc_id", F.size("tokens").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("tokens").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that a later document repeats."""
+    rows = drop_repeated_lines(_table(spark, folder, "documents").select("doc_id", "text"))
+    return rows.select("row.doc_id", "kept.n_lines", "kept.n_dropped", F.sha2("kept.text", 256).alias("kept_sha256"))
+
+
+def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Sixteen shards of nearly equal bytes, equal texts next to each other."""
+    text = F.coalesce("text", F.lit(""))
+    rows = _table(spark, folder, "documents").select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
+        sort_key(text, F.col("doc_id")).alias("key"),
+    )
+    return assign_shards(rows, 16).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
