@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 from revlens.llm.byte_bpe import decode, encode, read_ranks
 from revlens.llm.decontamination import find_benchmark_passages, hit_words
 from revlens.llm.near_duplicates import near_duplicate_groups
+from revlens.llm.personal_data import KINDS, find_personal_data
 from revlens.llm.repeated_lines import drop_repeated_lines
+from revlens.llm.secret_scan import find_secrets
 from revlens.llm.sharding import assign_shards, sort_key
+from revlens.llm.spans import span_columns
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -64,3 +67,15 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
     return assign_shards(rows, 16).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def secrets_in_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Credentials and random-looking tokens in every document."""
+    rows = find_secrets(_table(spark, folder, "documents").select("doc_id", "text"))
+    return rows.select("row.doc_id", *span_columns(F.col("spans"), ["assign", "access", "hex"]))
+
+
+def personal_data_in_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document, and terms that give away whose it is."""
+    rows = find_personal_data(_table(spark, folder, "documents").select("doc_id", "text"))
+    return rows.select("row.doc_id", *span_columns(F.col("spans"), KINDS))
