@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.llm.byte_bpe import decode, encode, read_ranks
@@ -14,7 +14,11 @@ from revlens.llm.personal_data import KINDS, find_personal_data
 from revlens.llm.repeated_lines import drop_repeated_lines
 from revlens.llm.secret_scan import find_secrets
 from revlens.llm.sharding import assign_shards, sort_key
+from revlens.llm.scratch import scratch_path
 from revlens.llm.spans import span_columns
+from revlens.llm.toxicity import TOXIC_FROM, toxicity, train_on_labels
+from revlens.llm.vector_links import near_duplicate_vectors
+from revlens.llm.web_archive import build_index, indexed_captures, write_archives
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -79,3 +83,32 @@ def personal_data_in_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in every document, and terms that give away whose it is."""
     rows = find_personal_data(_table(spark, folder, "documents").select("doc_id", "text"))
     return rows.select("row.doc_id", *span_columns(F.col("spans"), KINDS))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of every document; a third of the ids is held out from training."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    labels = _table(spark, folder, "labels").withColumn("held_out", held_out(F.col("doc_id")))
+    model = train_on_labels(docs, labels.where("not held_out"))
+    scored = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), toxicity(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+
+
+def held_out(doc_id: Column) -> Column:
+    """Ids whose labels only serve to measure the model."""
+    return F.coalesce(F.crc32(doc_id.cast("string")) % 3 == 1, F.lit(False))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive every page, index the archives and read all captures back from them."""
+    root = scratch_path(spark, "archive")
+    write_archives(_table(spark, folder, "pages"), f"{root}/warc")
+    build_index(spark, f"{root}/warc", f"{root}/index")
+    captures = indexed_captures(spark, f"{root}/index")
+    return captures.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def linked_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate vectors: links at a cosine of 0.95 and the groups they form."""
+    linked = near_duplicate_vectors(_table(spark, folder, "embeddings"), "vec_id", "embedding", 0.95)
+    return linked.withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(False)))
