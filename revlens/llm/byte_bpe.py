@@ -32,10 +32,10 @@ from revlens.llm import wordhash
 #: How text is cut into pieces before encoding; contractions, words, numbers, signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Deterministic states per Python process (they start afresh beyond that, and a piece in progress
-#: still adds its own) and remembered pieces (beyond that, those not seen lately are forgotten).
-MOST_STATES = 200_000
-MOST_PIECES = 250_000
+#: Deterministic states kept per Python process (what lies beyond is worked out each time), and
+#: remembered pieces (beyond that, those not seen lately are forgotten).
+MOST_STATES = 80_000
+MOST_PIECES = 200_000
 #: Longer pieces are encoded each time instead of being remembered.
 REMEMBERED_LENGTH = 64
 
@@ -52,15 +52,12 @@ class BytePairTransducer:
         self.unfinished = {piece[:end] for piece in ranks for end in range(1, len(piece))}
         self.edges = functools.lru_cache(None)(self._edges)
         self.may_follow = functools.lru_cache(MOST_STATES)(self._may_follow)
-        self._forget_states()
-        self.pieces: dict[str, tuple[int, ...]] = {}
-        self.older_pieces: dict[str, tuple[int, ...]] = {}
-
-    def _forget_states(self) -> None:
-        """Keep only the start: nothing read, nothing pending."""
+        # State 0: nothing read, nothing pending.
         self.configurations: list[tuple] = [((None, b"", ()),)]
         self.numbers = {self.configurations[0]: 0}
         self.steps: dict[int, tuple[int, tuple[int, ...]]] = {}
+        self.pieces: dict[str, tuple[int, ...]] = {}
+        self.older_pieces: dict[str, tuple[int, ...]] = {}
 
     def _last_merge(self, token: int) -> tuple[int, int] | None:
         """The two tokens whose merge completes ``token``; None if merging its bytes never gives it."""
@@ -104,11 +101,11 @@ class BytePairTransducer:
                     return False
         return True
 
-    def _step(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
-        """Work out which state a byte leads to and which tokens are certain by then."""
+    def _advance(self, configurations: tuple, byte: int) -> tuple[tuple, tuple[int, ...]]:
+        """Read one more byte: the configurations after it, and the tokens that are certain by then."""
         rank_of, unfinished, may_follow = self.ranks.get, self.unfinished, self.may_follow
         alive = []
-        for before, since, pending in self.configurations[state]:
+        for before, since, pending in configurations:
             since += _BYTES[byte]
             if since in unfinished:
                 alive.append((before, since, pending))
@@ -116,14 +113,10 @@ class BytePairTransducer:
             if token is not None and may_follow(before, token):
                 alive.append((token, b"", (*pending, token)))
         certain = ()
-        while all(pending[:1] == alive[0][2][:1] != () for _, _, pending in alive) if alive[0][2] else False:
+        while alive[0][2] and all(pending[:1] == alive[0][2][:1] for _, _, pending in alive):
             certain += alive[0][2][:1]
             alive = [(before, since, pending[1:]) for before, since, pending in alive]
-        following = self.numbers.setdefault(tuple(alive), len(self.configurations))
-        if following == len(self.configurations):
-            self.configurations.append(tuple(alive))
-        self.steps[state << 8 | byte] = following, certain
-        return following, certain
+        return tuple(alive), certain
 
     def encode(self, piece: str) -> tuple[int, ...]:
         """Token ids of one piece; a piece that is a token itself is that token."""
@@ -142,15 +135,29 @@ class BytePairTransducer:
         return tokens
 
     def _run(self, piece: bytes) -> tuple[int, ...]:
-        if len(self.configurations) > MOST_STATES:
-            self._forget_states()
         state, tokens, known = 0, [], self.steps.get
-        for byte in piece:
-            state, certain = known(state << 8 | byte) or self._step(state, byte)
+        for at, byte in enumerate(piece):
+            step = known(state << 8 | byte)
+            if step is None:
+                following, certain = self._advance(self.configurations[state], byte)
+                number = self.numbers.get(following)
+                if number is None:
+                    if len(self.configurations) >= MOST_STATES:
+                        return self._finish(following, tokens + list(certain), piece[at + 1 :])
+                    number = self.numbers[following] = len(self.configurations)
+                    self.configurations.append(following)
+                step = self.steps[state << 8 | byte] = number, certain
+            state, certain = step
             if certain:
                 tokens += certain
-        tokens += next(pending for _, since, pending in self.configurations[state] if not since)
-        return tuple(tokens)
+        return self._finish(self.configurations[state], tokens, b"")
+
+    def _finish(self, configurations: tuple, tokens: list[int], rest: bytes) -> tuple[int, ...]:
+        """Read the rest of a piece without keeping the states, then emit what is pending."""
+        for byte in rest:
+            configurations, certain = self._advance(configurations, byte)
+            tokens += certain
+        return (*tokens, *next(pending for _, since, pending in configurations if not since))
 
 
 def decoded(tokens: np.ndarray, pieces: np.ndarray, chunk: int = 8192) -> Iterator[str]:
@@ -175,7 +182,9 @@ def read_ranks(path: str) -> bytes:
 def _transducer(rank_file: bytes) -> BytePairTransducer:
     """One transducer per vocabulary and Python process, so that what it has learnt is used again."""
     transducer = BytePairTransducer({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines())})
-    gc.freeze()  # the vocabulary stays for good; the garbage collector need not walk it again and again
+    # The tables hold no reference cycles, so the garbage collector need not walk them again and again.
+    gc.freeze()
+    gc.set_threshold(500_000, 50, 50)
     return transducer
 
 

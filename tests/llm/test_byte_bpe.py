@@ -48,8 +48,9 @@ def test_odd_rows(spark, monkeypatch):
     assert rows.where("false").count() == 0
 
 
-def test_states_start_afresh_beyond_their_bound(monkeypatch):
+def test_states_beyond_their_bound_are_not_kept(monkeypatch):
     monkeypatch.setattr(byte_bpe, "MOST_STATES", 20)
     small = byte_bpe.BytePairTransducer(RANKS)
     for word in ["unbelievable", "internationalisation", "zwölftausendfünfhundert"]:
         assert list(small.encode(word)) == EXPECTED.encode_ordinary(word)
+    assert len(small.configurations) == 20
