@@ -18,6 +18,9 @@ MINUTE_PATTERN = "yyyy-M-d H:m"
 SECOND_PATTERN = "yyyy-M-d H:m:s"
 
 # The same layouts as a regular expression, for validation without parsing.
+# What typed tables accept: unpadded month, day and hour, but minutes and seconds of two digits.
+MINUTE_REGEX = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{2}$"
+SECOND_REGEX = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{2}:[0-9]{2}$"
 TEXT_TIME_REGEX = r"^\d{4}-\d{1,2}-\d{1,2} \d{1,2}:\d{1,2}(:\d{1,2})?$"
 
 
@@ -79,7 +82,8 @@ def parse_text_time(c: Column | str, seconds: bool, what: str = "time") -> Colum
 
 def try_parse_text_time(c: Column | str, seconds: bool) -> Column:
     """Parse landed text time as UTC; NULL when the text does not read."""
-    return F.try_to_timestamp(_col(c), F.lit(SECOND_PATTERN if seconds else MINUTE_PATTERN))
+    parsed = F.try_to_timestamp(_col(c), F.lit(SECOND_PATTERN if seconds else MINUTE_PATTERN))
+    return F.when(_col(c).rlike(SECOND_REGEX if seconds else MINUTE_REGEX), parsed)
 
 
 def reads_as_text_time(c: Column | str) -> Column:

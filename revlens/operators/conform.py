@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revlens.functions.columns import MINUTE_PATTERN, SECOND_PATTERN
+from revlens.functions.columns import MINUTE_PATTERN, MINUTE_REGEX, SECOND_PATTERN, SECOND_REGEX
 from revlens.sources.schemas import CONFORMED, TYPED
 
 
@@ -35,7 +35,8 @@ def typed_expression(df: DataFrame, table: str, out: str, source: str, kind: str
     """
     if kind in ("min", "sec"):
         pattern = SECOND_PATTERN if kind == "sec" else MINUTE_PATTERN
-        parsed = f"try_to_timestamp(`{source}`, {_quote(pattern)})"
+        layout = SECOND_REGEX if kind == "sec" else MINUTE_REGEX
+        parsed = f"CASE WHEN `{source}` RLIKE {_quote(layout)} THEN try_to_timestamp(`{source}`, {_quote(pattern)}) END"
         return f"coalesce({parsed}, {_fail(source, 'TIMESTAMP', f'unreadable {table}.{source}: ')}) AS `{out}`"
     target = TYPED[kind]
     if df.schema[source].dataType == target:

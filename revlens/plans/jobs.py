@@ -14,11 +14,10 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.config import Settings, checkpoint_dir, configure_session, materialise
+from revlens.config import Settings, checkpoint_dir, configure_session
 from revlens.operators import audits
 from revlens.operators.conform import conform
 from revlens.operators.dedupe import dedupe_by_id, merge_account_versions
@@ -26,7 +25,7 @@ from revlens.plans.core import CoreTables, empty_table
 from revlens.plans.models import RevOpsModels
 from revlens.sources.raw import read_raw, read_raw_tables
 from revlens.sources.schemas import FACT_DATE_COLUMN, RAW_TABLE_NAMES
-from revlens.sources.sinks import export_table, layer_path, read_table, write_table
+from revlens.sources.sinks import export_table, layer_path, read_if_exists, read_table, write_table
 
 STAGING = "staging"
 CORE = "core"
@@ -257,18 +256,16 @@ def dedupe_usage_run(spark: SparkSession, source_dir: str, root: str) -> DataFra
 def merge_accounts_run(spark: SparkSession, extract: DataFrame, root: str) -> DataFrame:
     """Upsert an account extract into ``<root>/core/current_accounts``.
 
-    The merged table is checkpointed to the shared checkpoint folder before
-    the old files are replaced, so the write never reads what it overwrites.
+    Every merge writes a new version in a folder of its own and only then
+    enters it in the list of versions.  A merge that stops half-way leaves the
+    version before it in force, and a rerun merges into that one again.
     """
     path = layer_path(root, CORE, "current_accounts")
-    try:
-        current = spark.read.parquet(path)
-    except AnalysisException:
-        current = None  # first load
-    merged = merge_account_versions(current, extract)
-    if current is not None:
-        if not checkpoint_dir(spark):
-            raise ValueError("merging into an existing table needs spark.checkpoint.dir")
-        merged = materialise(merged)
-    merged.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path).select(*extract.columns)
+    listed = read_if_exists(spark, f"{path}/versions")
+    newest = listed.agg(F.max(F.struct("version", "folder")).alias("v")).first().v if listed is not None else None
+    current = spark.read.parquet(f"{path}/{newest.folder}") if newest else None
+    folder = f"data-{uuid.uuid4().hex}"
+    merge_account_versions(current, extract).write.parquet(f"{path}/{folder}")
+    entry = spark.range(1).select(F.lit(newest.version + 1 if newest else 1).alias("version"), F.lit(folder).alias("folder"))
+    entry.coalesce(1).write.mode("append").parquet(f"{path}/versions")
+    return spark.read.parquet(f"{path}/{folder}").select(*extract.columns)

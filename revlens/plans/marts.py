@@ -254,171 +254,40 @@ def monthly_funnel(
 # ---------------------------------------------------------------- customer 360
 
 
-def _profile_parts(
-    contacts: DataFrame,
-    subscriptions: DataFrame,
-    plans: DataFrame,
-    billing: DataFrame,
-    usage: DataFrame,
-    logins: DataFrame,
-    tickets: DataFrame,
-    opportunities: DataFrame,
-    settings: Settings,
-) -> list[DataFrame]:
-    """Seven per-account summaries, each one shuffle on account_id."""
-    contact_part = (
-        contacts.where(F.col("account_id").isNotNull())
-        .groupBy("account_id")
-        .agg(
-            F.count_distinct("contact_id").alias("contact_count"),
-            F.min_by(
-                F.struct(F.col("contact_id").alias("id"), F.col("email").alias("email")),
-                # Earliest creation first; a contact without a creation time last.
-                F.struct(F.col("created_at").isNull(), F.col("created_at"), F.col("contact_id")),
-            ).alias("primary"),
-        )
-        .select(
-            "account_id",
-            "contact_count",
-            F.col("primary.id").alias("primary_contact_id"),
-            F.col("primary.email").alias("primary_contact_email"),
-        )
-    )
-    sub_part = (
-        subscriptions.where(F.col("account_id").isNotNull())
-        .join(plans.select("plan_id", "mrr"), "plan_id", "left")
-        .groupBy("account_id")
-        .agg(
-            F.count_distinct("subscription_id").alias("subscription_count"),
-            F.sum(F.when(F.col("is_active"), F.coalesce(F.col("mrr"), _lit(0))).otherwise(_lit(0))).alias(
-                "subscription_mrr"
-            ),
-            F.min("renewal_date").alias("next_renewal_date"),
-        )
-    )
-    bill_part = (
-        billing.where(settings.in_window(F.col("billing_date"), 30))
-        .groupBy("account_id")
-        .agg(F.sum("amount").alias("billed_30d"))
-    )
-    ts = F.col("event_timestamp")
-    usage_part = (
-        usage.where(settings.in_window(ts, 30))
-        .groupBy("account_id")
-        .agg(
-            F.count(F.lit(1)).alias("usage_events_30d"),
-            F.count_distinct(F.to_date(ts)).alias("usage_active_days_30d"),
-        )
-    )
-    login_part = (
-        logins.where(settings.in_window(F.col("login_time"), 30))
-        .groupBy("account_id")
-        .agg(F.count(F.lit(1)).alias("logins_30d"), F.max("login_time").alias("last_login_ts"))
-    )
-    ticket_part = (
-        tickets.where(settings.in_window(F.col("created_at"), 90))
-        .groupBy("account_id")
-        .agg(
-            F.count(F.lit(1)).alias("tickets_90d"),
-            F.count_if(F.col("ticket_priority") == "high").alias("high_priority_tickets"),
-            F.max("created_at").alias("last_ticket_at"),
-        )
-    )
-    is_open = F.col("closed_at").isNull()
-    pipe_part = opportunities.groupBy("account_id").agg(
-        F.count_if(is_open).alias("open_opportunities"),
-        F.sum(F.when(is_open, F.coalesce(F.col("amount"), _lit(0))).otherwise(_lit(0))).alias(
-            "open_pipeline_amount"
-        ),
-        F.count_if(~is_open & settings.in_window(F.col("closed_at"), 90)).alias("closed_won_90d"),
-    )
-    return [contact_part, sub_part, bill_part, usage_part, login_part, ticket_part, pipe_part]
-
-
-CUSTOMER_360_COLUMNS = [
-    "account_id", "account_name", "domain", "industry", "company_size", "crm_owner_id",
-    "lifecycle_stage", "account_created_at", "account_updated_at", "mrr", "health_score",
-    "usage_score_fallback", "product_adoption_score", "cs_interaction_score", "nps_score",
-    "contact_count", "primary_contact_id", "primary_contact_email", "subscription_count",
-    "next_renewal_date", "billed_30d", "usage_events_30d", "usage_active_days_30d", "logins_30d",
-    "last_login_ts", "tickets_90d", "high_priority_tickets", "last_ticket_at",
-    "open_opportunities", "open_pipeline_amount", "closed_won_90d", "model_updated_at",
-]
-
-
 def customer_360(
     accounts: DataFrame,
     contacts: DataFrame,
-    subscriptions: DataFrame,
-    plans: DataFrame,
     billing: DataFrame,
-    usage: DataFrame,
-    logins: DataFrame,
-    tickets: DataFrame,
     opportunities: DataFrame,
+    activity: list[DataFrame],
     scores: DataFrame,
-    nps_summary: DataFrame,
     sub_health: DataFrame | None,
     settings: Settings,
 ) -> DataFrame:
-    """The account profile: firmographics, revenue, scores, contacts, billing,
-    usage, logins, tickets and open pipeline.
-
-    ``accounts`` is the current-state table.  With ``sub_health`` the profile
-    repeats once per subscription-health row of the account (one row without
-    any), as the operational tools expect; with ``None`` it is one row per
-    account.  All summaries are aggregated before they are joined, and every
-    join is on account_id.
+    """What a customer team looks up before a call: who the account is, what it
+    pays, how it uses the product, where it struggles and what is being sold.
+
+    ``activity`` holds the usage, login and ticket signals that the account
+    score is built from, whole, so Spark computes each of them once for both.
+    With ``sub_health`` there is one row per subscription (one without any for
+    an account that has none); without it, one row per account.
     """
-    acct = accounts.select(
-        "account_id", "account_name", "domain", "industry", "company_size", "crm_owner_id",
-        "lifecycle_stage",
-        F.col("created_at").alias("account_created_at"),
-        F.col("updated_at").alias("account_updated_at"),
+    key = "account_id"
+    people = contacts.groupBy(key).agg(
+        F.count_distinct("contact_id").alias("contact_count"), F.max("created_at").alias("newest_contact_at")
     )
-    j = acct
-    for part in _profile_parts(
-        contacts, subscriptions, plans, billing, usage, logins, tickets, opportunities, settings
-    ):
-        j = j.join(part, "account_id", "left")
-    enr = scores.select(
-        "account_id",
-        F.col("mrr").alias("e_mrr"),
-        F.col("usage_score").alias("e_usage"),
-        "health_score",
-        "product_adoption_score",
-        "cs_interaction_score",
-        "nps_normalized",
-    ).join(nps_summary.select("account_id", "latest_nps_score"), "account_id", "left")
-    j = j.join(enr, "account_id", "left")
-    if sub_health is not None:
-        j = j.join(sub_health.select("account_id"), "account_id", "left")
-    out = j.select(
-        *CUSTOMER_360_COLUMNS[:9],
-        F.coalesce(F.col("e_mrr"), F.col("subscription_mrr"), _lit(0)).alias("mrr"),
-        "health_score",
-        F.coalesce(F.col("e_usage"), F.col("usage_events_30d").cast("double"), _lit(0)).alias(
-            "usage_score_fallback"
-        ),
-        "product_adoption_score",
-        "cs_interaction_score",
-        F.coalesce(F.col("nps_normalized"), F.col("latest_nps_score").cast("double")).alias("nps_score"),
-        F.col("contact_count").cast("bigint"),
-        "primary_contact_id",
-        "primary_contact_email",
-        F.coalesce(F.col("subscription_count"), F.lit(0)).cast("bigint").alias("subscription_count"),
-        "next_renewal_date",
-        F.coalesce(F.col("billed_30d"), _lit(0)).alias("billed_30d"),
-        F.coalesce(F.col("usage_events_30d"), F.lit(0)).cast("bigint").alias("usage_events_30d"),
-        F.coalesce(F.col("usage_active_days_30d"), F.lit(0)).cast("bigint").alias("usage_active_days_30d"),
-        F.coalesce(F.col("logins_30d"), F.lit(0)).cast("bigint").alias("logins_30d"),
-        "last_login_ts",
-        F.coalesce(F.col("tickets_90d"), F.lit(0)).cast("bigint").alias("tickets_90d"),
-        F.col("high_priority_tickets").cast("bigint"),
-        "last_ticket_at",
-        F.coalesce(F.col("open_opportunities"), F.lit(0)).cast("bigint").alias("open_opportunities"),
-        F.coalesce(F.col("open_pipeline_amount"), _lit(0)).alias("open_pipeline_amount"),
-        F.coalesce(F.col("closed_won_90d"), F.lit(0)).cast("bigint").alias("closed_won_90d"),
-        F.lit(settings.as_of_text).alias("model_updated_at"),
+    paid = billing.where(settings.in_window(F.col("billing_date"), 30)).groupBy(key).agg(F.sum("amount").alias("billed_30d"))
+    deals = opportunities.where("closed_at IS NULL").groupBy(key).agg(
+        F.count("*").alias("open_deals"), F.sum("amount").alias("open_amount"), F.min("created_at").alias("oldest_open_deal_at")
     )
-    return out
+    profile = accounts.withColumnsRenamed({"created_at": "account_created_at", "updated_at": "account_updated_at"}).drop("geo_id")
+    for part in (people, paid, deals, *activity, scores.drop("updated_at")):
+        profile = profile.join(part, key, "left")
+    profile = profile.withColumnsRenamed({
+        "E": "usage_events_30d", "C": "active_contacts_30d", "D": "active_days_30d", "L": "logins_30d",
+        "T": "tickets_90d", "HP": "high_priority_tickets_90d", "R": "hours_to_resolve_90d",
+    }).fillna(0, ["usage_events_30d", "active_contacts_30d", "active_days_30d", "logins_30d", "tickets_90d",
+                  "high_priority_tickets_90d", "billed_30d", "open_deals", "open_amount"])
+    if sub_health is not None:
+        profile = profile.join(sub_health.select(key, "subscription_id", "sub_health_score", "days_to_renewal"), key, "left")
+    return profile.withColumn("model_updated_at", F.lit(settings.as_of_text))

@@ -125,9 +125,12 @@ class RevOpsModels:
 
     def _profile(self, per_subscription: bool) -> DataFrame:
         c = self.core
+        activity = [
+            sc.usage_signals(c.usage, self.settings), sc.login_signals(c.logins, self.settings),
+            sc.ticket_signals(c.tickets, self.settings),
+        ]
         return marts.customer_360(
-            c.current_accounts, c.contacts, c.subscriptions, c.plans, c.billing, c.usage, c.logins,
-            c.tickets, c.opportunities, self.account_score, self.account_nps,
+            c.current_accounts, c.contacts, c.billing, c.opportunities, activity, self.account_score,
             self.subscription_health if per_subscription else None, self.settings,
         )
 

@@ -24,13 +24,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.config import configure_streaming
 from revlens.functions.columns import try_parse_text_time
 from revlens.sources.schemas import raw_schema
+from revlens.sources.sinks import read_if_exists
 
 KEYS = ["account_id", "activity_date"]
 
@@ -72,9 +72,8 @@ class DailyActivityFold:
         self.contact_days = os.path.join(root, "contact_days")
 
     def _earlier_contact_days(self, spark: SparkSession, months: DataFrame, batch_id: int) -> DataFrame | None:
-        try:
-            stored = spark.read.parquet(self.contact_days)
-        except AnalysisException:
+        stored = read_if_exists(spark, self.contact_days)
+        if stored is None:
             return None  # first batch
         return stored.where(F.col("batch_id") < batch_id).join(months, "activity_month", "left_semi")
 
@@ -140,9 +139,8 @@ def run_fold(unique: DataFrame, root: str, available_now: bool = True):
 
 def _latest_base(spark: SparkSession, root: str) -> tuple[DataFrame | None, int]:
     """The newest compacted base table and the last micro-batch it holds."""
-    try:
-        bases = spark.read.parquet(os.path.join(root, "base"))
-    except AnalysisException:
+    bases = read_if_exists(spark, os.path.join(root, "base"))
+    if bases is None:
         return None, -1
     upto = bases.agg(F.max("upto_batch")).first()[0]
     return bases.where(F.col("upto_batch") == upto).drop("upto_batch"), int(upto)

@@ -7,13 +7,14 @@ time does not read.  The rows are made up for the test.
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from revlens import batch
 from revlens.operators import audits
 from revlens.plans import jobs
 from revlens.streaming import activity, ingest
-from tests.tables import raw
+from tests.tables import raw, typed
 
 USAGE_1 = [
     {"event_id": "e1", "account_id": "a1", "contact_id": "c1", "event_timestamp": "2023-12-5 9:07"},
@@ -160,3 +161,13 @@ def test_full_refresh_publishes_every_layer(spark, data_root, scratch_dir):
     assert summary[("audits", "key_uniqueness_audit")] == 12
     assert summary[("scores", "account_score")] == batch.account_score(spark, folder).count()
     assert summary[("dashboards", "executive_dashboard")] == batch.executive_dashboard(spark, folder).count()
+
+
+def test_a_merge_that_stops_half_way_loses_no_account(spark, scratch_dir, monkeypatch):
+    stored = typed(spark, "accounts", [{"account_id": f"a{i}", "updated_at": "2023-01-01 00:00:00"} for i in range(5)])
+    jobs.merge_accounts_run(spark, stored, scratch_dir)
+    new = typed(spark, "accounts", [{"account_id": "b", "updated_at": "2023-02-01 00:00:00"}])
+    broken = new.withColumn("account_id", F.raise_error(F.lit("stopped")).cast("string"))
+    with pytest.raises(Exception, match="stopped"):
+        jobs.merge_accounts_run(spark, broken, scratch_dir)
+    assert jobs.merge_accounts_run(spark, new, scratch_dir).count() == 6
