@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from revlens.llm import wordhash
 
 #: Labelled documents to learn from, at most this many of each label; all texts are taken whole.
-TRAINING_DOCUMENTS = 3000
+TRAINING_DOCUMENTS = 800
 N_GRAMS = (3, 4, 5)
 BUCKET_BITS = 17
 DIMENSIONS = 12
