@@ -8,19 +8,23 @@ model with the default reporting date.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from revlens.config import Settings, configure_session
+from revlens.config import Settings, configure_session, ts_lit
 from revlens.operators import approx, audits
 from revlens.operators import conform as cf
 from revlens.operators import dedupe as dd
 from revlens.operators.dedupe import dedupe_by_id
-from revlens.plans import history, jobs, predictive
+from revlens.plans import history, jobs, marketing, predictive, product_use, retention
 from revlens.plans import scores as sc
 from revlens.plans.core import CoreTables
 from revlens.plans.models import RevOpsModels
 from revlens.sources.raw import read_raw, read_raw_tables
 from revlens.sources.schemas import RAW_TABLE_NAMES
+from revlens.sources.seeds import lookup_seed
 from revlens.streaming import activity, ingest
 
 
@@ -92,6 +96,28 @@ def conform_dates(spark: SparkSession, source_dir: str) -> DataFrame:
     return cf.conform_dates(cf.calendar(billing, "billing_date"))
 
 
+def conform_feature_adoption(spark: SparkSession, source_dir: str) -> DataFrame:
+    return cf.conform_feature_adoption(_raw(spark, source_dir, "feature_adoption"))
+
+
+def conform_marketing_touches(spark: SparkSession, source_dir: str) -> DataFrame:
+    return cf.conform_marketing_touches(_raw(spark, source_dir, "marketing_touches"))
+
+
+def _lookup(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    return cf.conform(lookup_seed(_raw(spark, source_dir, "crm_lookups"), name), name)
+
+
+def conform_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales, success, support and finance staff from the CRM's lookup export."""
+    return _lookup(spark, source_dir, "users")
+
+
+def conform_opportunity_stages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The deal stages (open ones, won and lost) from the CRM's lookup export."""
+    return _lookup(spark, source_dir, "opportunity_stages")
+
+
 # ---------------------------------------------------------------- scores
 
 
@@ -204,12 +230,49 @@ def renewal_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- derived and audited tables
 
 
-def product_adoption(spark: SparkSession, source_dir: str, products: DataFrame,
-                     feature_adoption: DataFrame) -> DataFrame:
-    """Product reach and intensity, given the product dimension and the typed
-    feature-use fact (sources not landed with the transactional extracts)."""
+def product_adoption(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = models(spark, source_dir)
+    products = cf.conform_products(_raw(spark, source_dir, "products"))
+    return sc.product_adoption(products, conform_feature_adoption(spark, source_dir), m.core.accounts, m.settings)
+
+
+def account_score_as_of(spark: SparkSession, source_dir: str, as_of: datetime = datetime(2023, 11, 15)) -> DataFrame:
+    """Scores of the accounts that existed at ``as_of``, from the activity before it only."""
+    c = models(spark, source_dir).core
+    existing = c.current_accounts.where(F.col("created_at") < ts_lit(as_of))
+    settings = Settings(as_of=as_of, window_end_exclusive=True)
+    return sc.account_score(existing, c.usage, c.logins, c.tickets, c.nps, c.subscriptions, c.plans, settings)
+
+
+def account_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     m = models(spark, source_dir)
-    return sc.product_adoption(products, feature_adoption, m.core.accounts, m.settings)
+    return retention.account_retention(m.core.current_accounts, m.core.usage, m.core.logins, m.settings)
+
+
+def revenue_movements(spark: SparkSession, source_dir: str) -> DataFrame:
+    return retention.revenue_movements(conform_billing(spark, source_dir))
+
+
+def marketing_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    c = models(spark, source_dir).core
+    touches, stages = conform_marketing_touches(spark, source_dir), conform_opportunity_stages(spark, source_dir)
+    return marketing.marketing_attribution(touches, c.leads, c.opportunities, stages)
+
+
+def lead_routing(spark: SparkSession, source_dir: str) -> DataFrame:
+    geos = _lookup(spark, source_dir, "geos")
+    return marketing.lead_routing(conform_leads(spark, source_dir), geos, conform_users(spark, source_dir))
+
+
+def usage_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return product_use.usage_sessions(conform_usage_events(spark, source_dir))
+
+
+def product_recommendations(spark: SparkSession, source_dir: str, as_of: datetime = datetime(2023, 12, 1)) -> DataFrame:
+    """Three further products for each account, learnt from the feature uses before ``as_of``."""
+    products = cf.conform_products(_raw(spark, source_dir, "products"))
+    uses = conform_feature_adoption(spark, source_dir)
+    return product_use.product_recommendations(conform_accounts(spark, source_dir), uses, products, as_of)
 
 
 def account_score_history(spark: SparkSession, source_dir: str) -> DataFrame:
