@@ -418,20 +418,20 @@ def unified_dashboard_refresh(spark: SparkSession, source_dir: str) -> DataFrame
 def stream_usage_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     configure_session(spark)
     return ingest.ingest_until_caught_up(spark, source_dir, "usage_events", jobs.shared_root(spark),
-                                         file_glob="usage_events.parquet")
+                                         file_glob="usage_events*.parquet")
 
 
 def stream_login_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     configure_session(spark)
     return ingest.ingest_until_caught_up(spark, source_dir, "login_events", jobs.shared_root(spark),
-                                         file_glob="login_events.parquet")
+                                         file_glob="login_events*.parquet")
 
 
 def stream_daily_activity(spark: SparkSession, source_dir: str) -> DataFrame:
     configure_session(spark)
     root = jobs.shared_root(spark)
-    activity.start_daily_activity(spark, source_dir, root, usage_glob="usage_events.parquet",
-                                  login_glob="login_events.parquet").awaitTermination()
+    activity.start_daily_activity(spark, source_dir, root, usage_glob="usage_events*.parquet",
+                                  login_glob="login_events*.parquet").awaitTermination()
     return activity.read_daily_activity(spark, root)
 
 

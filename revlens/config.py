@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 # and turns joins into broadcasts only after measuring the real size.
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    # Parquet keeps minima and maxima for this form of time only, so filters on time can skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -29,6 +31,8 @@ SESSION_SETTINGS = {
 # Streaming state (the ids seen by de-duplication) grows with the history;
 # RocksDB keeps it on local disk with only a cache in memory.
 STATE_STORE_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: Landed files a stream takes at once; a backlog is worked off in several batches.
+FILES_PER_BATCH = 64
 STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
 
 

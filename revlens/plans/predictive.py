@@ -50,7 +50,7 @@ def _fit_and_score(
     stages = []
     feature_cols = list(features)
     if categorical:
-        stages.append(FeatureHasher(inputCols=categorical, outputCol="_cat", numFeatures=1 << 12,
+        stages.append(FeatureHasher(inputCols=categorical, outputCol="_cat", numFeatures=1 << 18,
                                     categoricalCols=categorical))
         feature_cols.append("_cat")
     stages.append(VectorAssembler(inputCols=feature_cols, outputCol="_raw", handleInvalid="keep"))
@@ -275,22 +275,23 @@ def revenue_forecast(
     floored at the account's active recurring revenue as renewals keep
     billing at least the plan price.  The trend is fitted over billed
     months; an account with a single billed month uses its mean over the
-    history window.
+    history window, and one billed only before it is forecast at its floor.
     """
     first_month = F.add_months(F.trunc(F.to_date(settings.as_of_col()), "month"), -history)
     as_of_month = F.trunc(F.to_date(settings.as_of_col()), "month")
     monthly = (
         billing.where(F.col("account_id").isNotNull() & F.col("billing_date").isNotNull())
         .withColumn("month", month_start(F.col("billing_date")))
-        .where((F.col("month") >= first_month) & (F.col("month") < as_of_month))
+        .where(F.col("month") < as_of_month)
         .groupBy("account_id", "month")
         .agg(F.sum(F.coalesce(F.col("amount"), F.lit(0.0))).alias("amount"))
         .withColumn("x", F.months_between(F.col("month"), first_month).cast("double"))
     )
+    recent = F.when(F.col("x") >= 0, F.col("amount"))
     fit = monthly.groupBy("account_id").agg(
-        F.regr_slope("amount", "x").alias("slope"),
-        F.regr_intercept("amount", "x").alias("intercept"),
-        (F.sum("amount") / F.lit(float(history))).alias("mean_amount"),
+        F.regr_slope(recent, "x").alias("slope"),
+        F.regr_intercept(recent, "x").alias("intercept"),
+        (F.sum(recent) / F.lit(float(history))).alias("mean_amount"),
     )
     floor = sc.active_mrr(subscriptions, plans)
     steps = F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step")

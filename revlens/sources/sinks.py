@@ -12,6 +12,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revlens.sources.schemas import CONFORMED, typed_schema
+
+#: Layers whose tables have the columns and types of the conform step.
+TYPED_LAYERS = ("staging", "core")
+
 EXPORT_FORMATS = ("csv", "json", "parquet")
 
 # Partition column (first day of the event month) added to published facts.
@@ -65,8 +70,13 @@ def write_table(
 
 
 def read_table(spark: SparkSession, root: str, layer: str, name: str) -> DataFrame:
-    """Read a published table; a date partition column is dropped again."""
-    df = spark.read.parquet(layer_path(root, layer, name))
+    """Read a published table; a date partition column is dropped again.
+
+    Typed tables are read with their declared schema, because a fact without
+    rows has no file to take one from.
+    """
+    reader = spark.read.schema(typed_schema(name)) if layer in TYPED_LAYERS and name in CONFORMED else spark.read
+    df = reader.parquet(layer_path(root, layer, name))
     return df.drop(PARTITION_COLUMN) if PARTITION_COLUMN in df.columns else df
 
 

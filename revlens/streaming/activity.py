@@ -27,7 +27,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.config import configure_streaming
+from revlens.config import FILES_PER_BATCH, configure_streaming
 from revlens.functions.columns import try_parse_text_time
 from revlens.sources.schemas import raw_schema
 from revlens.sources.sinks import read_if_exists
@@ -78,8 +78,14 @@ class DailyActivityFold:
         return stored.where(F.col("batch_id") < batch_id).join(months, "activity_month", "left_semi")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        events = batch.select("kind", "account_id", "contact_id", "activity_date")
+        events = batch.select("kind", "account_id", "contact_id", "activity_date").persist()
+        try:
+            self._add(events, batch_id)
+        finally:
+            events.unpersist()
+
+    def _add(self, events: DataFrame, batch_id: int) -> None:
+        spark = events.sparkSession
         triples = (
             events.where(F.col("contact_id").isNotNull())
             .select(*KEYS, "contact_id")
@@ -116,7 +122,7 @@ def start_daily_activity(
     login_glob: str | None = None, available_now: bool = True,
 ):
     def stream(table: str, glob: str | None) -> DataFrame:
-        reader = spark.readStream.schema(raw_schema(table))
+        reader = spark.readStream.schema(raw_schema(table)).option("maxFilesPerTrigger", FILES_PER_BATCH)
         if glob:
             reader = reader.option("pathGlobFilter", glob)
         return reader.parquet(landing_dir)

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from revlens.config import configure_streaming
+from revlens.config import FILES_PER_BATCH, configure_streaming
 from revlens.functions.columns import try_parse_text_time
 from revlens.operators.conform import conform
 from revlens.sources.schemas import CONFORMED, raw_schema
@@ -50,7 +50,7 @@ def ingest_paths(root: str, table: str) -> IngestPaths:
 
 
 def read_landing(spark: SparkSession, landing_dir: str, table: str, file_glob: str | None = None,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int | None = FILES_PER_BATCH) -> DataFrame:
     """Stream the raw files of ``table`` arriving in ``landing_dir``."""
     reader = spark.readStream.schema(raw_schema(table))
     if file_glob:

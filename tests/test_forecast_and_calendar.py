@@ -25,6 +25,7 @@ def test_revenue_forecast_matches_least_squares(spark):
         {"billing_id": "b4", "account_id": "a1", "amount": 260, "billing_date": "2023-11-05 00:00:00"},
         {"billing_id": "b5", "account_id": "a2", "amount": 40, "billing_date": "2023-12-01 00:00:00"},
         {"billing_id": "b6", "account_id": "a3", "amount": 999, "billing_date": "2022-06-01 00:00:00"},
+        {"billing_id": "b8", "account_id": "a4", "amount": 999, "billing_date": "2022-06-01 00:00:00"},
         {"billing_id": "b7", "account_id": None, "amount": 5, "billing_date": "2023-10-01 00:00:00"},
     ]
     subs = [{"subscription_id": "s1", "account_id": "a2", "plan_id": "p", "is_active": True},
@@ -42,7 +43,8 @@ def test_revenue_forecast_matches_least_squares(spark):
         assert got[("a1", month)] == pytest.approx(max(intercept + slope * (11 + step), 0.0))
         assert got[("a2", month)] == pytest.approx(99.0)   # one bill: mean 40/12, floored at MRR
         assert got[("a3", month)] == pytest.approx(99.0)   # no bill in the window: recurring floor
-    assert {k[0] for k in got} == {"a1", "a2", "a3"}
+        assert got[("a4", month)] == 0.0   # only old bills and no subscription
+    assert {k[0] for k in got} == {"a1", "a2", "a3", "a4"}
     total = {r.forecast_month: r.forecast_amount for r in predictive.total_revenue_forecast(out).collect()}
     assert total[date(2024, 1, 1)] == pytest.approx(sum(v for (a, m), v in got.items() if m == date(2024, 1, 1)))
 

@@ -14,6 +14,7 @@ from revlens import batch
 from revlens.operators import audits
 from revlens.plans import jobs
 from revlens.streaming import activity, ingest
+from revlens.sources.sinks import read_table, write_table
 from tests.tables import raw, typed
 
 USAGE_1 = [
@@ -171,3 +172,8 @@ def test_a_merge_that_stops_half_way_loses_no_account(spark, scratch_dir, monkey
     with pytest.raises(Exception, match="stopped"):
         jobs.merge_accounts_run(spark, broken, scratch_dir)
     assert jobs.merge_accounts_run(spark, new, scratch_dir).count() == 6
+
+
+def test_a_fact_without_rows_is_read_back(spark, scratch_dir):
+    write_table(typed(spark, "usage_events", []), scratch_dir, "staging", "usage_events", "event_timestamp")
+    assert read_table(spark, scratch_dir, "staging", "usage_events").columns == typed(spark, "usage_events", []).columns
