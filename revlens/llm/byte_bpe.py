@@ -5,12 +5,13 @@ boundary no merge would cross before both are complete.  A piece
 of text has one split into tokens in which all neighbours may stand together,
 and that split is its encoding.
 
-That rule is a finite-state transducer.  It reads a byte at a time, with
-every way in which the latest bytes can still become part of a token as a
-configuration, and emits the tokens on which all configurations agree, so it
-lags behind its input by a bounded stretch.  The deterministic machine is
-built only as far as texts need it: a state's successor is worked out the
-first time a byte leads there.
+That rule is a finite-state transducer.  It reads a byte at a time; its state
+is the set of boundaries from which a token may still grow, and each step
+names the one token that would end the encoding there.  Tokens on which all
+open boundaries agree are certain and are emitted, so in a long piece it lags
+behind its input by a bounded stretch.  The deterministic machine is built
+only as far as texts need it: a state's successor is worked out the first
+time a byte leads there.
 """
 
 from __future__ import annotations
@@ -19,7 +20,9 @@ import base64
 import codecs
 import functools
 import gc
-from collections.abc import Iterator
+import os
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -32,17 +35,71 @@ from revlens.llm import wordhash
 #: How text is cut into pieces before encoding; contractions, words, numbers, signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Deterministic states kept per Python process (what lies beyond is worked out each time), and
+#: Deterministic states kept per Python process (beyond that, building starts afresh), and
 #: remembered pieces (beyond that, those not seen lately are forgotten).
-MOST_STATES = 80_000
+MOST_STATES = 250_000
 MOST_PIECES = 200_000
+#: Bytes of a piece after which the tokens that are certain by then are emitted.
+STRETCH = 4096
 #: Longer pieces are encoded each time instead of being remembered.
 REMEMBERED_LENGTH = 64
 
 _NEVER = 1 << 62
+#: The start of a piece: no token before it, no byte since.
+_START = ((None, b""),)
 _BYTES = [bytes((value,)) for value in range(256)]
 
 
+class _States(dict):
+    """Successor of each state (``state << 8 | byte``), worked out when it is first asked for.
+
+    State 0 has read nothing, so a token can only start there.
+    """
+
+    def __init__(self, advance: Callable[[tuple, int], tuple]) -> None:
+        self.advance = advance
+        self.forget_all_but(None)
+
+    def forget_all_but(self, state: int | None) -> int:
+        """Start afresh with state 0 and ``state``; returns the latter's new number."""
+        kept = self.boundaries[state] if state else _START
+        self.clear()
+        self.numbers: dict[tuple, int] = {}
+        self.boundaries: list[tuple] = []
+        #: The token that ends where the state is reached.
+        self.last: list[int | None] = []
+        self._number(_START)
+        return self._number(kept)
+
+    def _number(self, boundaries: tuple) -> int:
+        number = self.numbers.setdefault(boundaries, len(self.boundaries))
+        if number == len(self.boundaries):
+            self.boundaries.append(boundaries)
+            self.last.append(boundaries[-1][0])
+        return number
+
+    def __missing__(self, key: int) -> int:
+        number = self[key] = self._number(self.advance(self.boundaries[key >> 8], key & 255))
+        return number
+
+
+class _Pieces(dict):
+    """Token ids of the pieces seen lately, encoded when they are first asked for."""
+
+    def __init__(self, encode: Callable[[str], tuple[int, ...]]) -> None:
+        self.encode = encode
+        self.older: dict[str, tuple[int, ...]] = {}
+
+    def __missing__(self, piece: str) -> tuple[int, ...]:
+        tokens = self.older.get(piece) or self.encode(piece)
+        if len(piece) <= REMEMBERED_LENGTH:
+            if len(self) >= MOST_PIECES:
+                self.older = dict(self)
+                self.clear()
+            self[piece] = tokens
+        return tokens
+
+
 class BytePairTransducer:
     """Encodes pieces of bytes by merge ranks (bytes of a token to its id)."""
 
@@ -52,12 +109,8 @@ class BytePairTransducer:
         self.unfinished = {piece[:end] for piece in ranks for end in range(1, len(piece))}
         self.edges = functools.lru_cache(None)(self._edges)
         self.may_follow = functools.lru_cache(MOST_STATES)(self._may_follow)
-        # State 0: nothing read, nothing pending.
-        self.configurations: list[tuple] = [((None, b"", ()),)]
-        self.numbers = {self.configurations[0]: 0}
-        self.steps: dict[int, tuple[int, tuple[int, ...]]] = {}
-        self.pieces: dict[str, tuple[int, ...]] = {}
-        self.older_pieces: dict[str, tuple[int, ...]] = {}
+        self.states = _States(self._advance)
+        self.pieces = _Pieces(self._encode)
 
     def _last_merge(self, token: int) -> tuple[int, int] | None:
         """The two tokens whose merge completes ``token``; None if merging its bytes never gives it."""
@@ -101,63 +154,61 @@ class BytePairTransducer:
                     return False
         return True
 
-    def _advance(self, configurations: tuple, byte: int) -> tuple[tuple, tuple[int, ...]]:
-        """Read one more byte: the configurations after it, and the tokens that are certain by then."""
-        rank_of, unfinished, may_follow = self.ranks.get, self.unfinished, self.may_follow
+    def _advance(self, boundaries: tuple, byte: int) -> tuple:
+        """Read one more byte: the boundaries from which a token may still grow, the newest being here.
+
+        Each comes with the token that ends there and the bytes since.  Only one token
+        can end the encoding of what has been read, so the search stops at the first.
+        """
+        rank_of, unfinished, last = self.ranks.get, self.unfinished, None
         alive = []
-        for before, since, pending in configurations:
+        for before, since in boundaries:
             since += _BYTES[byte]
             if since in unfinished:
-                alive.append((before, since, pending))
-            token = rank_of(since)
-            if token is not None and may_follow(before, token):
-                alive.append((token, b"", (*pending, token)))
-        certain = ()
-        while alive[0][2] and all(pending[:1] == alive[0][2][:1] for _, _, pending in alive):
-            certain += alive[0][2][:1]
-            alive = [(before, since, pending[1:]) for before, since, pending in alive]
-        return tuple(alive), certain
-
-    def encode(self, piece: str) -> tuple[int, ...]:
+                alive.append((before, since))
+            if last is None:
+                token = rank_of(since)
+                if token is not None and self.may_follow(before, token):
+                    last = token
+        alive.append((last, b""))
+        return tuple(alive)
+
+    def encode(self, pieces: Iterable[str]) -> Iterator[int]:
+        """Token ids of the pieces of a text, one after another."""
+        return chain.from_iterable(map(self.pieces.__getitem__, pieces))
+
+    def _encode(self, piece: str) -> tuple[int, ...]:
         """Token ids of one piece; a piece that is a token itself is that token."""
-        known = self.pieces.get(piece)
-        if known is not None:
-            return known
-        tokens = self.older_pieces.get(piece)
-        if tokens is None:
-            data = piece.encode()
-            token = self.ranks.get(data)
-            tokens = (token,) if token is not None else self._run(data)
-        if len(piece) <= REMEMBERED_LENGTH:
-            if len(self.pieces) >= MOST_PIECES:
-                self.pieces, self.older_pieces = {}, self.pieces
-            self.pieces[piece] = tokens
-        return tokens
+        data = piece.encode()
+        token = self.ranks.get(data)
+        return (token,) if token is not None else self._run(data)
 
     def _run(self, piece: bytes) -> tuple[int, ...]:
-        state, tokens, known = 0, [], self.steps.get
-        for at, byte in enumerate(piece):
-            step = known(state << 8 | byte)
-            if step is None:
-                following, certain = self._advance(self.configurations[state], byte)
-                number = self.numbers.get(following)
-                if number is None:
-                    if len(self.configurations) >= MOST_STATES:
-                        return self._finish(following, tokens + list(certain), piece[at + 1 :])
-                    number = self.numbers[following] = len(self.configurations)
-                    self.configurations.append(following)
-                step = self.steps[state << 8 | byte] = number, certain
-            state, certain = step
-            if certain:
-                tokens += certain
-        return self._finish(self.configurations[state], tokens, b"")
-
-    def _finish(self, configurations: tuple, tokens: list[int], rest: bytes) -> tuple[int, ...]:
-        """Read the rest of a piece without keeping the states, then emit what is pending."""
-        for byte in rest:
-            configurations, certain = self._advance(configurations, byte)
-            tokens += certain
-        return (*tokens, *next(pending for _, since, pending in configurations if not since))
+        steps, tokens, ends, state = self.states, [], [], 0
+        for start in range(0, len(piece), STRETCH):
+            if start:
+                self._emit_certain(steps.boundaries[state], ends, tokens)
+            if len(steps.boundaries) > MOST_STATES:
+                state = steps.forget_all_but(state)
+            for byte in piece[start : start + STRETCH]:
+                state = steps[state << 8 | byte]
+                ends.append(steps.last[state])
+        return (*tokens, *self._path(ends, len(ends)))
+
+    def _path(self, ends: list[int], at: int) -> list[int]:
+        """The tokens up to position ``at``, read backwards from the one that ends there."""
+        path = []
+        while at:
+            path.append(ends[at - 1])
+            at -= len(self.bytes_of[path[-1]])
+        return path[::-1]
+
+    def _emit_certain(self, boundaries: tuple, ends: list[int], tokens: list[int]) -> None:
+        """Move the tokens on which all open boundaries agree from ``ends`` to ``tokens``."""
+        paths = [self._path(ends, len(ends) - len(since)) for _, since in boundaries]
+        certain = os.path.commonprefix(paths)
+        tokens += certain
+        del ends[: sum(len(self.bytes_of[token]) for token in certain)]
 
 
 def decoded(tokens: np.ndarray, pieces: np.ndarray, chunk: int = 8192) -> Iterator[str]:
@@ -201,14 +252,13 @@ def encode(text: Column, rank_file: bytes, pattern: str = SPLIT_PATTERN) -> Colu
 
     @F.arrow_udf("array<int>")
     def encoded(texts: pa.Array) -> pa.Array:
-        encode_piece, split = _transducer(rank_file).encode, regex.compile(pattern).findall
+        pieces_to_ids, split = _transducer(rank_file).encode, regex.compile(pattern).findall
         parts = []
         for rows in wordhash.slices(texts):
             tokens, ends = [], [0]
             for value in texts[rows].to_pylist():
                 if value:
-                    for piece in split(value):
-                        tokens += encode_piece(piece)
+                    tokens.extend(pieces_to_ids(split(value)))
                 ends.append(len(tokens))
             parts.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.array(tokens, np.int32))))
         return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))

@@ -33,7 +33,7 @@ def test_same_ids_and_text_as_the_public_library(spark, data_root, size):
 @given(st.text(max_size=60) | st.text("aeinst é", max_size=80))
 def test_any_text(text):
     pieces = byte_bpe.regex.findall(byte_bpe.SPLIT_PATTERN, text)
-    ids = [t for piece in pieces for t in TRANSDUCER.encode(piece)]
+    ids = list(TRANSDUCER.encode(pieces))
     assert ids == EXPECTED.encode_ordinary(text)
     table = np.full(max(RANKS.values()) + 1, b"", object)
     table[list(RANKS.values())] = list(RANKS)
@@ -48,9 +48,20 @@ def test_odd_rows(spark, monkeypatch):
     assert rows.where("false").count() == 0
 
 
-def test_states_beyond_their_bound_are_not_kept(monkeypatch):
+def test_states_are_forgotten_beyond_their_bound(monkeypatch):
     monkeypatch.setattr(byte_bpe, "MOST_STATES", 20)
     small = byte_bpe.BytePairTransducer(RANKS)
     for word in ["unbelievable", "internationalisation", "zwölftausendfünfhundert"]:
-        assert list(small.encode(word)) == EXPECTED.encode_ordinary(word)
-    assert len(small.configurations) == 20
+        assert list(small.encode([word])) == EXPECTED.encode_ordinary(word)
+        assert len(small.states.boundaries) <= 20 + len(word.encode()) + 1
+
+
+@settings(max_examples=200, deadline=None)
+@given(st.text("aeinstß=", min_size=20, max_size=200))
+def test_long_pieces_are_emitted_by_stretches(text):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(byte_bpe, "STRETCH", 7)
+        patch.setattr(byte_bpe, "MOST_STATES", 50)
+        TRANSDUCER.pieces.clear()
+        pieces = byte_bpe.regex.findall(byte_bpe.SPLIT_PATTERN, text)
+        assert list(TRANSDUCER.encode(pieces)) == EXPECTED.encode_ordinary(text)
