@@ -6,6 +6,8 @@ characters could have been drawn at random from that encoding: chi-squared
 (are all characters equally frequent), runs (does the token switch between
 the halves of the alphabet as often as chance would) and serial correlation
 (do neighbours resemble each other).  Ordinary words, paths and names fail.
+A secret may be joined to ordinary text by / _ - or +, as in links, paths and
+prefixed keys, so the parts of a suspect are tested like the suspect itself.
 
 Many tokens are tested, so some random ones would fail by bad luck.  The
 Benjamini-Hochberg rule bounds the share of such false findings, separately
@@ -29,6 +31,10 @@ from revlens.llm.scratch import written
 ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 KNOWN_FORMATS = [("assign", ASSIGNMENT, 2, 8), ("access", "AKIA[A-Z0-9]{12,}", 0, 16), ("hex", "[0-9a-f]{32,}", 0, 32)]
 SUSPECT = "[A-Za-z0-9+/_-]{20,}={0,2}"
+#: Parts of a suspect that one encoding can hold: between / and +, between _ and -, and between all four.
+PARTS = ["[A-Za-z0-9_-]{20,}={0,2}", "[A-Za-z0-9+/]{20,}={0,2}", "[A-Za-z0-9]{20,}={0,2}"]
+#: Words of a path or name before a part, and after it when read backwards; possessive, so long names need no stack.
+WORDS_BEFORE, WORDS_AFTER = "^(?:[A-Z]?[a-z]{2,}[+/_-]+)++", "^(?:[a-z]{2,}[A-Z]?[+/_-]+)++"
 
 #: Chance of repeating a letter in ordinary text; a random encoding of k characters has 1 / k.
 TEXT_REPEATS = 0.065
@@ -84,6 +90,32 @@ def matches(text: Column, pattern: str, group: int = 0, least: int = 0) -> Colum
     return F.when(text.rlike(pattern), F.aggregate(parts, nothing, step, lambda done: done["spans"]))
 
 
+def candidates(suspect: Column) -> Column:
+    """What may be a secret in a suspect (start, end, value): the whole, and its parts without the words around them."""
+    start = suspect["start"]
+
+    def bare(part: Column) -> Column:
+        value = part["value"]
+        before = F.char_length(F.regexp_extract(value, WORDS_BEFORE, 0))
+        after = F.char_length(F.regexp_extract(F.reverse(value), WORDS_AFTER, 0))
+        left = F.greatest(F.char_length(value) - before - after, F.lit(0))
+        first = start + part["start"] + before
+        return F.struct(first.alias("start"), (first + left).alias("end"), F.substring(value, before + 1, left).alias("value"))
+
+    parts = [F.transform(F.coalesce(matches(suspect["value"], pattern), F.array().cast(_SPANS)), bare) for pattern in PARTS]
+    long_enough = F.filter(F.concat(*parts), lambda p: p["end"] - p["start"] >= 20)
+    return F.array_distinct(F.concat(F.array(suspect), long_enough))
+
+
+def joined(spans: DataFrame) -> DataFrame:
+    """Overlapping spans (number, start, end) of one document as one span."""
+    so_far = Window.partitionBy("number").orderBy("start", "end")
+    before = F.max("end").over(so_far.rowsBetween(Window.unboundedPreceding, -1))
+    apart = spans.withColumn("apart", F.coalesce(F.col("start") >= before, F.lit(True)).cast("int"))
+    groups = apart.withColumn("group", F.sum("apart").over(so_far.rowsBetween(Window.unboundedPreceding, 0)))
+    return groups.groupBy("number", "group").agg(F.min("start").alias("start"), F.max("end").alias("end")).drop("group")
+
+
 def _tail(z: Column) -> Column:
     """Probability that a standard normal value exceeds ``z`` (error below 0.0002)."""
     return 1 / (1 + F.exp(0.07056 * z * z * z + 1.5976 * z))
@@ -145,7 +177,8 @@ def find_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
     Returns ``row`` (the document's row without its text) and ``spans``: kind
     (``assign``, ``access``, ``hex`` or ``random``), start and end in
     characters, ordered by start and then kind as listed.  A random token that
-    a known format covers is not listed again.  A null or empty text has no
+    a known format covers is not listed again, and random parts of one token that
+overlap are listed as one.  A null or empty text has no
     spans; an empty table gives an empty one.
     """
     others = [c for c in docs.columns if c != text_col]
@@ -160,10 +193,10 @@ def find_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
     )
     known = F.concat(*[_ranked(F.col(kind), rank, kind) for rank, (kind, *_) in enumerate(KNOWN_FORMATS)])
     found = found.withColumn("known", known)
-    suspects = found.where("suspects is not null").select("number", "known", F.explode("suspects").alias("s")).where(
-        ~F.exists("known", lambda k: (k["start"] < F.col("s.end")) & (k["end"] > F.col("s.start")))
-    ).select("number", "s.*")
-    random = suspects.join(random_tokens(suspects), "value").groupBy("number").agg(
+    suspects = found.where("suspects is not null").select("number", "known", F.explode("suspects").alias("s")).select(
+        "number", "known", F.explode(candidates(F.col("s"))).alias("s")
+    ).where(~F.exists("known", lambda k: (k["start"] < F.col("s.end")) & (k["end"] > F.col("s.start")))).select("number", "s.*")
+    random = joined(suspects.join(random_tokens(suspects), "value")).groupBy("number").agg(
         F.collect_list(F.struct("start", F.lit(len(KNOWN_FORMATS)).alias("rank"), "end", F.lit("random").alias("kind"))).alias("random")
     )
     every = F.array_sort(F.concat("known", F.coalesce("random", F.array().cast("array<struct<start: int, rank: int, end: int, kind: string>>"))))

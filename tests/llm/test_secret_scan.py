@@ -41,10 +41,23 @@ def test_random_tokens_stand_out_from_words_and_paths(spark):
     assert hits[some][0].kind == "random" and hits[some][0].start == 6 and hits[some][0].end == 6 + len(keys[some])
 
 
+def test_random_tokens_joined_to_ordinary_text(spark):
+    # All keys below are made up for this test.
+    chance = random.Random(5)
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    keys = ["".join(chance.choices(letters, k=36)) for _ in range(60)]
+    around = [("https://example.com/reset-link/", ""), ("see /var/spool_files/user-", "/read-me_first"), ("the_settings/of-the_", " here")]
+    docs = [(i, around[i % 3][0] + key + around[i % 3][1]) for i, key in enumerate(keys)]
+    docs += [(100 + i, f"https://example.com/the-{w}/of_ordinary-words/and_nothing-else") for i, w in enumerate(["house", "garden", "street", "river"] * 10)]
+    spans = {r.row.id: [(s.kind, s.start, s.end) for s in r.spans] for r in find_secrets(spark.createDataFrame(docs, "id long, text string")).collect()}
+    exact = [spans[i] == [("random", len(around[i % 3][0]), len(around[i % 3][0]) + 36)] for i in range(60)]
+    assert sum(exact) >= 54 and sum(bool(spans[i]) for i in range(100, 140)) <= 2
+
+
 def test_odd_rows(spark):
     # Made-up credentials in awkward places.
     texts = [None, "", "😀 Token = 'abcdefgh12' token=short", "token=secret:abcdefghij", "AKIA" + "Z9" * 6, "AKIAAKIA1234", "0f" * 16 + "g" + "0f" * 15,
-             "x" * 200_000 + " api_key:12345678", "PASSWD:aaaaaaaa,PASSWD:aaaaaaaa", "a" * 25, "==" * 30]
+             "x" * 200_000 + " api_key:12345678", "PASSWD:aaaaaaaa,PASSWD:aaaaaaaa", "a" * 25, "==" * 30, "word-and/" * 20_000 + "-1"]
     docs = spark.createDataFrame([(i, t, "kept") for i, t in enumerate(texts)] * 2, "id long, text string, spans string")
     got = sorted((r.row.id, [f"{s.kind}:{s.start}:{s.end}" for s in r.spans if s.kind != "random"]) for r in find_secrets(docs).collect())
     assert got == sorted([(i, base_spans(t)) for i, t in enumerate(texts)] * 2)
