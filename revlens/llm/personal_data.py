@@ -30,8 +30,8 @@ KINDS = ["email", "ip", "card", "phone"]
 #: Words on each side of an entity that may disclose it, and how far they may reach in characters.
 CONTEXT_WORDS = 8
 CONTEXT_CHARACTERS = 300
-#: Different contexts in which a term must stand beside an entity before the two count as related.
-LEAST_CONTEXTS = 3
+#: Different documents in which a term must stand beside an entity before the two count as related.
+LEAST_DOCUMENTS = 3
 REMOVE_FROM = 0.95
 GENERALISE_FROM = 0.8
 
@@ -41,7 +41,7 @@ _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _TERM = re.compile(r"[0-9A-Za-z\x80-\U0010ffff]+")
-_FOUND = "struct<spans: array<struct<kind: string, start: int, end: int>>, near: array<struct<entity: bigint, term: bigint, context: bigint, start: int, end: int>>>"
+_FOUND = "struct<spans: array<struct<kind: string, start: int, end: int>>, near: array<struct<entity: bigint, term: bigint, start: int, end: int>>>"
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -80,13 +80,12 @@ def entities(text: str) -> list[tuple[int, int, int, str]]:
     return sorted(found)
 
 
-def _near(text: str, start: int, end: int) -> tuple[list[tuple[int, int]], str]:
-    """Places of the words around a span, and the text they stand in; cut words at the reach's end do not count."""
+def _near(text: str, start: int, end: int) -> list[tuple[int, int]]:
+    """Places of the words around a span; cut words at the reach's end do not count."""
     low, high = max(0, start - CONTEXT_CHARACTERS), min(len(text), end + CONTEXT_CHARACTERS)
     before = [m.span() for m in _TERM.finditer(text, low, start) if m.start() > low or low == 0][-CONTEXT_WORDS:]
     after = [m.span() for m in _TERM.finditer(text, end, high) if m.end() < high or high == len(text)][:CONTEXT_WORDS]
-    left, right = (before[0][0] if before else start), (after[-1][1] if after else end)
-    return before + after, text[left:start] + "\n" + text[end:right]
+    return before + after
 
 
 def _hash(values: list[str]) -> list[int]:
@@ -107,17 +106,16 @@ def _detect(text_col: Column) -> Column:
             taken = [(start, end) for start, _, end, _ in found]
             around = []
             for (start, _, end, value) in found:
-                places, context = _near(text, start, end)
-                places = [p for p in places if not any(p[0] < e and p[1] > s for s, e in taken)]
-                entity, where, *terms = _hash([value, context, *(text[a:b] for a, b in places)])
-                around += [(entity, term, where, a, b) for term, (a, b) in zip(terms, places)]
+                places = [p for p in _near(text, start, end) if not any(p[0] < e and p[1] > s for s, e in taken)]
+                entity, *terms = _hash([value, *(text[a:b] for a, b in places)])
+                around += [(entity, term, a, b) for term, (a, b) in zip(terms, places)]
             near.append(around)
         as_structs = lambda rows, names: [[dict(zip(names, r)) for r in row] for row in rows]
         kind = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
-        link = pa.struct([("entity", pa.int64()), ("term", pa.int64()), ("context", pa.int64()), ("start", pa.int32()), ("end", pa.int32())])
+        link = pa.struct([("entity", pa.int64()), ("term", pa.int64()), ("start", pa.int32()), ("end", pa.int32())])
         return pa.StructArray.from_arrays(
             [pa.array(as_structs(spans, ["kind", "start", "end"]), pa.list_(kind)),
-             pa.array(as_structs(near, ["entity", "term", "context", "start", "end"]), pa.list_(link))], ["spans", "near"])
+             pa.array(as_structs(near, ["entity", "term", "start", "end"]), pa.list_(link))], ["spans", "near"])
 
     return detect(text_col)
 
@@ -137,12 +135,13 @@ def _documents_per_term(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
 def disclosing_terms(found: DataFrame, texts: DataFrame) -> DataFrame:
     """Pairs of ``entity`` and ``term`` of high ``disclosure``.
 
-    ``found`` has ``number`` (of the document) and ``near``; ``texts`` has the
-    documents' texts.  Copies of one context count once as evidence.
+    ``found`` has ``number`` and ``content`` (a hash of the text) of the document
+    and ``near``; ``texts`` has the documents' texts.  Copies of a whole document
+    count once as evidence.
     """
-    near = found.select("number", F.explode("near").alias("n")).select("number", "n.*")
-    pairs = near.groupBy("entity", "term").agg(F.count_distinct("number").alias("both"), F.count_distinct("context").alias("contexts"))
-    pairs = written(pairs.where(F.col("contexts") >= LEAST_CONTEXTS), "pairs")
+    near = found.select("number", "content", F.explode("near").alias("n")).select("number", "content", "n.*")
+    pairs = near.groupBy("entity", "term").agg(F.count_distinct("number").alias("both"), F.count_distinct("content").alias("documents"))
+    pairs = written(pairs.where(F.col("documents") >= LEAST_DOCUMENTS), "pairs")
     with_entity = near.groupBy("entity").agg(F.count_distinct("number").alias("with_entity"))
     with_term = texts.select("text").mapInArrow(_documents_per_term, "term bigint, n bigint").groupBy("term").agg(F.sum("n").alias("with_term"))
     total = found.count()
@@ -161,8 +160,8 @@ def find_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """
     others = [c for c in docs.columns if c != text_col]
     found = written(
-        docs.select(F.struct(F.lit(0).alias("_"), *others).alias("row"), _detect(F.col(text_col)).alias("found"))
-        .select("row", "found.*", F.monotonically_increasing_id().alias("number")),
+        docs.select(F.struct(F.lit(0).alias("_"), *others).alias("row"), F.xxhash64(text_col).alias("content"), _detect(F.col(text_col)).alias("found"))
+        .select("row", "content", "found.*", F.monotonically_increasing_id().alias("number")),
         "personal",
     )
     terms = disclosing_terms(found, docs.select(F.col(text_col).alias("text")))

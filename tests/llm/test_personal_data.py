@@ -38,6 +38,19 @@ def test_a_name_that_only_stands_beside_one_address_is_removed(spark):
     assert all(not spans[i] for i in range(4, 204)) and all(len(spans[i]) == 1 for i in range(204, 224))
 
 
+def test_a_name_in_a_fixed_signature_is_removed_but_copies_are_no_evidence(spark):
+    # The people and the addresses are made up for this test.
+    block = "with many thanks and kind regards from your office {} at {}@mail.example.com please write or call at any time of day"
+    texts = [f"{w} {block.format('Quillington', 'q')}" for w in ["tax", "rent", "trip", "loan", "lease"]]
+    texts += [f"copy {block.format('Wexcombe', 'w')}"] * 5
+    texts += [f"{i} {block.format('someone', f'x{i}')}" for i in range(100)]
+    spans = {r.row.id: [tuple(s) for s in r.spans] for r in find_personal_data(spark.createDataFrame(list(enumerate(texts)), "id long, text string")).collect()}
+    for i in range(5):
+        start = texts[i].index("Quillington")
+        assert [s for s in spans[i] if s[0] != "email"] == [("removed", start, start + 11)]
+    assert all([s[0] for s in spans[i]] == ["email"] for i in range(5, 110))
+
+
 def test_odd_rows(spark):
     # Made-up numbers and addresses in awkward places.
     texts = [None, "", "a@b@c.example.com@d.example.org", "é 4111 1111 1111 1111, +49 (30) 1234-5678.", "1.2.3.4.5.6.7.8 256.1.1.1 0001.2.3.4", "@", "x@", "a" * 200_000 + "@mail.example.com",
