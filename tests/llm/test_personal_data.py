@@ -51,6 +51,19 @@ def test_a_name_in_a_fixed_signature_is_removed_but_copies_are_no_evidence(spark
     assert all([s[0] for s in spans[i]] == ["email"] for i in range(5, 110))
 
 
+def test_a_disclosing_name_is_removed_wherever_it_stands(spark):
+    # The person and the addresses are made up for this test.
+    far = " and so on with the matter of the day" * 20
+    texts = [f"{w} from Quillington{far} at q@mail.example.com" for w in ["tax", "rent", "trip", "loan", "lease", "fee"] * 5]
+    texts = [f"{i} {t}" for i, t in enumerate(texts)] + [f"quillington was here{far}"]
+    texts += [f"{w} {i} from here at x{i}@mail.example.com{far}" for i, w in enumerate(["tax", "rent", "trip", "loan", "lease", "fee", "was"] * 60, 100)]
+    spans = {r.row.id: [tuple(s) for s in r.spans] for r in find_personal_data(spark.createDataFrame(list(enumerate(texts)), "id long, text string")).collect()}
+    for i in range(31):
+        start = texts[i].lower().index("quillington")
+        assert [s for s in spans[i] if s[0] != "email"] == [("removed", start, start + 11)]
+    assert all([s[0] for s in spans[i]] == ["email"] for i in range(31, len(texts)))
+
+
 def test_odd_rows(spark):
     # Made-up numbers and addresses in awkward places.
     texts = [None, "", "a@b@c.example.com@d.example.org", "é 4111 1111 1111 1111, +49 (30) 1234-5678.", "1.2.3.4.5.6.7.8 256.1.1.1 0001.2.3.4", "@", "x@", "a" * 200_000 + "@mail.example.com",
