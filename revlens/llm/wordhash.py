@@ -74,10 +74,10 @@ def words(texts: pa.Array, word_bytes: np.ndarray) -> Words:
     closes = inside.copy()
     closes[:-1] &= ~inside[1:] | row_start[1:size]
     starts, ends = np.flatnonzero(opens), np.flatnonzero(closes) + 1
-    return Words(_hash_ranges(data, starts, ends), np.searchsorted(starts, offsets))
+    return Words(hash_ranges(data, starts, ends), np.searchsorted(starts, offsets))
 
 
-def _hash_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def hash_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hash each byte range, eight bytes of every unfinished range at a time."""
     eights = np.lib.stride_tricks.as_strided(data[:8].view("<u8"), (len(data) - 7,), (1,))
     hashes = (ends - starts).astype(np.uint64) * _ODD
