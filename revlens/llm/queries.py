@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from revlens.llm.byte_bpe import decode, encode, read_ranks
 from revlens.llm.decontamination import find_benchmark_passages, hit_words
+from revlens.llm.language_model import score_texts
 from revlens.llm.near_duplicates import near_duplicate_groups
 from revlens.llm.personal_data import KINDS, find_personal_data
+from revlens.llm.phrases import collocations
 from revlens.llm.repeated_lines import drop_repeated_lines
 from revlens.llm.secret_scan import find_secrets
 from revlens.llm.sharding import assign_shards, sort_key
@@ -112,3 +114,15 @@ def linked_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate vectors: links at a cosine of 0.95 and the groups they form."""
     linked = near_duplicate_vectors(_table(spark, folder, "embeddings"), "vec_id", "embedding", 0.95)
     return linked.withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(False)))
+
+
+def collocated_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """Phrases of each language whose words occur together unusually often."""
+    return collocations(_table(spark, folder, "documents"))
+
+
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of every document; a seventh of the ids is held out from training."""
+    held = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
+    rows = score_texts(_table(spark, folder, "documents").select("doc_id", "text", held.alias("held_out")), ~F.col("held_out"))
+    return rows.select("row.doc_id", "row.held_out", "scores.*")
