@@ -33,6 +33,8 @@ SESSION_SETTINGS = {
 STATE_STORE_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 #: Landed files a stream takes at once; a backlog is worked off in several batches.
 FILES_PER_BATCH = 64
+#: First day of the event month, the column that published facts are partitioned by.
+PARTITION_COLUMN = "part_month"
 STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
 
 
@@ -130,6 +132,13 @@ class Settings:
             cond = cond & (ts < ts_lit(self.clock if clock else self.as_of))
         return cond
 
+    def recent(self, fact: DataFrame, time_column: str, days: int, clock: bool = False) -> DataFrame:
+        """Rows of ``fact`` in the trailing window; of a published fact, only the months it touches are opened."""
+        rows = fact.where(self.in_window(F.col(time_column), days, clock))
+        if PARTITION_COLUMN not in fact.columns:
+            return rows
+        return rows.where(F.col(PARTITION_COLUMN) >= F.lit(self.cutoff(days, clock).date().replace(day=1)))
+
     def with_as_of(self, as_of: datetime) -> "Settings":
         return replace(self, as_of=as_of, now=as_of)
 

@@ -18,9 +18,9 @@ MINUTE_PATTERN = "yyyy-M-d H:m"
 SECOND_PATTERN = "yyyy-M-d H:m:s"
 
 # The same layouts as a regular expression, for validation without parsing.
-# What typed tables accept: unpadded month, day and hour, but minutes and seconds of two digits.
-MINUTE_REGEX = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{2}$"
-SECOND_REGEX = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{2}:[0-9]{2}$"
+# Fields longer than these fail, as do times with parts missing.
+MINUTE_REGEX = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}$"
+SECOND_REGEX = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}$"
 TEXT_TIME_REGEX = r"^\d{4}-\d{1,2}-\d{1,2} \d{1,2}:\d{1,2}(:\d{1,2})?$"
 
 

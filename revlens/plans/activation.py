@@ -52,7 +52,7 @@ def account_signals(scores: DataFrame, sub_health: DataFrame, contiguous: bool =
 def churn_risk_push(scores: DataFrame, churn_events: DataFrame, settings: Settings) -> DataFrame:
     """High / medium / low churn bucket per account, counting recent cancellations."""
     recent = (
-        churn_events.where(settings.in_window(F.col("event_date"), 90))
+        settings.recent(churn_events, "event_date", 90)
         .groupBy("account_id")
         .agg(F.count(F.lit(1)).alias("n"))
     )
@@ -80,7 +80,8 @@ def contact_engagement(
     """
     people = contacts.dropDuplicates(["contact_id"]).select("contact_id", "account_id")
     recent_logins = (
-        logins.where(F.col("contact_id").isNotNull() & settings.in_window(F.col("login_time"), 30))
+        settings.recent(logins, "login_time", 30)
+        .where(F.col("contact_id").isNotNull())
         .groupBy("contact_id")
         .agg(F.count(F.lit(1)).alias("logins"))
     )

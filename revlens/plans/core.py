@@ -12,6 +12,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from revlens.config import PARTITION_COLUMN
 from revlens.operators.conform import conform
 from revlens.operators.dedupe import dedupe_by_id, latest_versions
 from revlens.sources.raw import read_raw
@@ -69,8 +70,8 @@ class CoreTables:
 
     @classmethod
     def from_warehouse(cls, spark: SparkSession, root: str, layer: str = "core") -> "CoreTables":
-        """Read typed tables published by the conform run."""
-        return cls(lambda name: read_table(spark, root, layer, name))
+        """Read typed tables published by the conform run, facts with their month so that windows open few files."""
+        return cls(lambda name: read_table(spark, root, layer, name, with_month=True))
 
     @classmethod
     def from_tables(cls, tables: dict[str, DataFrame], **optional: DataFrame) -> "CoreTables":
@@ -78,7 +79,7 @@ class CoreTables:
         return cls(lambda name: tables[name], **optional)
 
     def by_source_name(self) -> dict[str, DataFrame]:
-        return {name: self.table(name) for name in RAW_TABLE_NAMES}
+        return {name: self.table(name).drop(PARTITION_COLUMN) for name in RAW_TABLE_NAMES}
 
     @cached_property
     def current_accounts(self) -> DataFrame:

@@ -202,7 +202,7 @@ def _partial_core(spark: SparkSession, root: str, names: list[str]) -> CoreTable
     tables = {}
     for name in RAW_TABLE_NAMES:
         if name in names:
-            tables[name] = read_table(spark, root, STAGING, name)
+            tables[name] = read_table(spark, root, STAGING, name, with_month=True)
         else:
             tables[name] = empty_table(spark, name)
     return CoreTables.from_tables(tables)

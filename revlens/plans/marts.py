@@ -276,7 +276,7 @@ def customer_360(
     people = contacts.groupBy(key).agg(
         F.count_distinct("contact_id").alias("contact_count"), F.max("created_at").alias("newest_contact_at")
     )
-    paid = billing.where(settings.in_window(F.col("billing_date"), 30)).groupBy(key).agg(F.sum("amount").alias("billed_30d"))
+    paid = settings.recent(billing, "billing_date", 30).groupBy(key).agg(F.sum("amount").alias("billed_30d"))
     deals = opportunities.where("closed_at IS NULL").groupBy(key).agg(
         F.count("*").alias("open_deals"), F.sum("amount").alias("open_amount"), F.min("created_at").alias("oldest_open_deal_at")
     )

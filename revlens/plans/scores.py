@@ -48,7 +48,8 @@ def usage_signals(usage: DataFrame, settings: Settings, days: int = 30) -> DataF
     """Per account over the trailing window: events E, distinct contacts C, distinct days D."""
     ts = F.col("event_timestamp")
     return (
-        usage.where(F.col("account_id").isNotNull() & settings.in_window(ts, days))
+        settings.recent(usage, "event_timestamp", days)
+        .where(F.col("account_id").isNotNull())
         .groupBy("account_id")
         .agg(
             F.count(F.lit(1)).alias("E"),
@@ -60,7 +61,8 @@ def usage_signals(usage: DataFrame, settings: Settings, days: int = 30) -> DataF
 
 def login_signals(logins: DataFrame, settings: Settings, key: str = "account_id", days: int = 30) -> DataFrame:
     return (
-        logins.where(F.col(key).isNotNull() & settings.in_window(F.col("login_time"), days))
+        settings.recent(logins, "login_time", days)
+        .where(F.col(key).isNotNull())
         .groupBy(key)
         .agg(F.count(F.lit(1)).alias("L"))
     )
@@ -70,7 +72,8 @@ def ticket_signals(tickets: DataFrame, settings: Settings, days: int = 90) -> Da
     """Tickets created in the window: count T, 'high' count HP, mean whole hours to close R."""
     hours = F.timestamp_diff("HOUR", F.col("created_at"), F.col("closed_at"))
     return (
-        tickets.where(F.col("account_id").isNotNull() & settings.in_window(F.col("created_at"), days))
+        settings.recent(tickets, "created_at", days)
+        .where(F.col("account_id").isNotNull())
         .groupBy("account_id")
         .agg(
             F.count(F.lit(1)).alias("T"),
@@ -82,9 +85,8 @@ def ticket_signals(tickets: DataFrame, settings: Settings, days: int = 90) -> Da
 
 def nps_signals(nps: DataFrame, settings: Settings, days: int = 90) -> DataFrame:
     return (
-        nps.where(
-            F.col("account_id").isNotNull() & settings.in_window(F.col("response_timestamp"), days)
-        )
+        settings.recent(nps, "response_timestamp", days)
+        .where(F.col("account_id").isNotNull())
         .groupBy("account_id")
         .agg(F.avg("score").alias("N"))
     )
@@ -175,7 +177,8 @@ def contact_score(
     base = contacts.dropDuplicates(["contact_id"]).select("contact_id", "lifecycle_stage")
     ts = F.col("event_timestamp")
     usage_c = (
-        usage.where(F.col("contact_id").isNotNull() & settings.in_window(ts, 30))
+        settings.recent(usage, "event_timestamp", 30)
+        .where(F.col("contact_id").isNotNull())
         .groupBy("contact_id")
         .agg(F.count(F.lit(1)).alias("E"), F.count_distinct(F.to_date(ts)).alias("D"))
     )
@@ -216,7 +219,8 @@ def lead_score(leads: DataFrame, touches: DataFrame | None, settings: Settings)
     base = leads.dropDuplicates(["lead_id"]).select("lead_id", "source", "utm_medium")
     if touches is not None:
         k = (
-            touches.where(F.col("lead_id").isNotNull() & settings.in_window(F.col("touch_time"), 30))
+            settings.recent(touches, "touch_time", 30)
+            .where(F.col("lead_id").isNotNull())
             .groupBy("lead_id")
             .agg(F.count(F.lit(1)).alias("K"))
         )
@@ -291,10 +295,8 @@ def opportunity_health(
     can be derived from the same rows without joining back on oppt_id.
     """
     recent = (
-        usage.where(
-            F.col("account_id").isNotNull()
-            & settings.in_window(F.col("event_timestamp"), 30, clock=True)
-        )
+        settings.recent(usage, "event_timestamp", 30, clock=True)
+        .where(F.col("account_id").isNotNull())
         .groupBy("account_id")
         .agg(F.lit(True).alias("engaged"))
     )
@@ -302,7 +304,8 @@ def opportunity_health(
     age = F.datediff(F.to_date(settings.as_of_col()), F.to_date(F.col("created_at")))
     stage_risk = F.when(age > 60, 50).when(age > 30, 30).otherwise(10)
     engagement_risk = F.when(F.col("engaged").isNull(), 40).otherwise(0)
-    joined = opportunities.join(recent, "account_id", "left").join(health, "account_id", "left")
+    # The deals meet one table of accounts, in a join that adaptive execution can split for a busy account.
+    joined = opportunities.join(health.join(recent, "account_id", "full_outer"), "account_id", "left")
     joined = joined.withColumn("tisr", stage_risk).withColumn("er", engagement_risk)
     h = F.col("H")
     return joined.select(
@@ -335,9 +338,8 @@ def product_adoption(
     of all accounts uses one scalar subquery for the account total.
     """
     per_pair = (
-        feature_adoption.where(
-            F.col("product_id").isNotNull() & settings.in_window(F.col("used_at"), 30)
-        )
+        settings.recent(feature_adoption, "used_at", 30)
+        .where(F.col("product_id").isNotNull())
         .groupBy("product_id", "account_id")
         .agg(F.count(F.lit(1)).alias("uses"))
     )
@@ -374,9 +376,8 @@ def subscription_health(
 ) -> DataFrame:
     """Billing recency, the account's churn events, price and renewal timing."""
     bills = (
-        billing.where(
-            F.col("subscription_id").isNotNull() & settings.in_window(F.col("billing_date"), 90)
-        )
+        settings.recent(billing, "billing_date", 90)
+        .where(F.col("subscription_id").isNotNull())
         .groupBy("subscription_id")
         .agg(
             F.count(F.lit(1)).alias("bills"),
@@ -385,9 +386,8 @@ def subscription_health(
         )
     )
     churn = (
-        churn_events.where(
-            F.col("account_id").isNotNull() & settings.in_window(F.col("event_date"), 90)
-        )
+        settings.recent(churn_events, "event_date", 90)
+        .where(F.col("account_id").isNotNull())
         .groupBy("account_id")
         .agg(F.count(F.lit(1)).alias("churn_n"))
     )

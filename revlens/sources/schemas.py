@@ -97,6 +97,8 @@ CONFORMED: dict[str, Spec] = {
     "products": _plain("product_id", "product_name"),
     "opportunity_stages": _plain("stage_id", "stage_name"),
     "dates": _plain("date_id", "full_date", full_date="ts"),
+    # The CRM's export of lookup seeds: geographies, staff and deal stages in one table.
+    "crm_lookups": _plain("lookup_id", "lookup", "name", "geo_id", "country", "region", "email", "team", "role"),
 }
 
 # The twelve transactional extracts; the remaining sources are seeds or are
@@ -107,6 +109,16 @@ RAW_TABLE_NAMES = [
     "nps_responses",
 ]
 
+# Every source that can land as extracts.
+LANDED_TABLE_NAMES = [*RAW_TABLE_NAMES, "feature_adoption", "marketing_touches", "products", "crm_lookups"]
+
+# What tells the versions of a record apart: the latest change counts, and a closed deal or ticket
+# supersedes its open row.  Events never change.
+VERSION_COLUMN = {
+    "accounts": "updated_at", "contacts": "updated_at", "leads": "updated_at",
+    "opportunities": "closed_at", "support_tickets": "closed_at",
+}
+
 # Seeds shipped as header CSV files.
 SEED_TABLE_NAMES = ["geos", "users", "products", "opportunity_stages"]
 

@@ -12,16 +12,14 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.sources.schemas import CONFORMED, typed_schema
+from revlens.config import PARTITION_COLUMN
+from revlens.sources.schemas import CONFORMED, FACT_DATE_COLUMN, typed_schema
 
 #: Layers whose tables have the columns and types of the conform step.
 TYPED_LAYERS = ("staging", "core")
 
 EXPORT_FORMATS = ("csv", "json", "parquet")
 
-# Partition column (first day of the event month) added to published facts.
-PARTITION_COLUMN = "part_month"
-
 
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
     """The table at ``path``, or None if nothing was ever written there; any other failure is raised."""
@@ -69,15 +67,18 @@ def write_table(
     return path
 
 
-def read_table(spark: SparkSession, root: str, layer: str, name: str) -> DataFrame:
-    """Read a published table; a date partition column is dropped again.
+def read_table(spark: SparkSession, root: str, layer: str, name: str, with_month: bool = False) -> DataFrame:
+    """Read a published table; the month that facts are partitioned by only comes along ``with_month``.
 
     Typed tables are read with their declared schema, because a fact without
     rows has no file to take one from.
     """
-    reader = spark.read.schema(typed_schema(name)) if layer in TYPED_LAYERS and name in CONFORMED else spark.read
+    reader = spark.read
+    if layer in TYPED_LAYERS and name in CONFORMED:
+        schema = typed_schema(name)
+        reader = reader.schema(schema.add(PARTITION_COLUMN, "date") if name in FACT_DATE_COLUMN else schema)
     df = reader.parquet(layer_path(root, layer, name))
-    return df.drop(PARTITION_COLUMN) if PARTITION_COLUMN in df.columns else df
+    return df if with_month else df.drop(PARTITION_COLUMN)
 
 
 def export_table(df: DataFrame, path: str, fmt: str = "csv") -> str:

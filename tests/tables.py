@@ -32,6 +32,13 @@ def raw(spark: SparkSession, table: str, rows: list[dict]) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema])
 
 
+def files_read(df: DataFrame) -> int:
+    """Run ``df`` (planned without adaptive execution) and count the files its scans opened."""
+    df.collect()
+    leaves = df._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(leaves.apply(i).metrics().apply("numFiles").value() for i in range(leaves.size()))
+
+
 def core(spark: SparkSession, **tables: list[dict]) -> CoreTables:
     """Core tables from row lists keyed by source name; others are empty."""
     optional = {}
