@@ -8,7 +8,7 @@ model with the default reporting date.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,13 +18,14 @@ from revlens.operators import approx, audits
 from revlens.operators import conform as cf
 from revlens.operators import dedupe as dd
 from revlens.operators.dedupe import dedupe_by_id
-from revlens.plans import history, jobs, marketing, predictive, product_use, retention
+from revlens.plans import daily, history, jobs, lifecycle, marketing, predictive, product_use, retention
 from revlens.plans import scores as sc
 from revlens.plans.core import CoreTables
 from revlens.plans.models import RevOpsModels
 from revlens.sources.raw import read_raw, read_raw_tables
 from revlens.sources.schemas import RAW_TABLE_NAMES
 from revlens.sources.seeds import lookup_seed
+from revlens.sources.sinks import read_table, write_table
 from revlens.streaming import activity, ingest
 
 
@@ -275,6 +276,33 @@ def product_recommendations(spark: SparkSession, source_dir: str, as_of: datetim
     return product_use.product_recommendations(conform_accounts(spark, source_dir), uses, products, as_of)
 
 
+def usage_by_stage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the version history of the accounts, then usage by the stage each account had at the time."""
+    root = jobs.shared_root(spark)
+    write_table(lifecycle.account_versions(conform_accounts(spark, source_dir)), root, "history", "account_versions")
+    return lifecycle.usage_by_stage(read_table(spark, root, "history", "account_versions"), conform_usage_events(spark, source_dir))
+
+
+def account_survival(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = models(spark, source_dir)
+    return lifecycle.account_survival(m.core.current_accounts, m.activation_cohort, m.core.churn_events, m.settings)
+
+
+def activation_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = models(spark, source_dir)
+    return lifecycle.activation_drivers(m.core.current_accounts, m.core.usage, m.core.logins, m.settings)
+
+
+def support_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = models(spark, source_dir)
+    return lifecycle.support_backlog(m.core.tickets, m.settings)
+
+
+def signal_changes(spark: SparkSession, source_dir: str, first: date = date(2023, 12, 2), last: date = date(2024, 1, 1)) -> DataFrame:
+    """Each day's new and changed account signals, as handed to the CRM and success tools."""
+    return daily.hand_over_signal_changes(spark, models(spark, source_dir).core, jobs.shared_root(spark), first, last)
+
+
 def account_score_history(spark: SparkSession, source_dir: str) -> DataFrame:
     c = models(spark, source_dir).core
     return history.account_score_history(

@@ -26,6 +26,16 @@ def risk_band(score: Column, medium_from: int, contiguous: bool = False) -> Colu
     return band([(score >= 70, "high"), (in_band(score, medium_from, 69, contiguous), "medium")], "low")
 
 
+def score_signals(contiguous: bool = False) -> list[Column]:
+    """The signals that an account's scores alone decide."""
+    risk, adoption = F.col("churn_risk_score"), F.col("product_adoption_score")
+    return [
+        risk_band(risk, 30, contiguous).alias("churn_risk"),
+        band([(adoption >= 70, "strong"), (in_band(adoption, 30, 69, contiguous), "average")], "poor").alias("product_adoption_status"),
+        flag((F.col("health_score") < 40) | (risk >= 70)).cast("bigint").alias("csm_alert_flag"),
+    ]
+
+
 def account_signals(scores: DataFrame, sub_health: DataFrame, contiguous: bool = False) -> DataFrame:
     """Churn-risk, adoption and renewal bands and a CSM alert flag per account.
 
@@ -35,16 +45,10 @@ def account_signals(scores: DataFrame, sub_health: DataFrame, contiguous: bool =
     j = scores.join(
         sub_health.select("account_id", "sub_health_score"), "account_id", "left"
     )
-    risk = F.col("churn_risk_score")
-    adoption = F.col("product_adoption_score")
     sub = F.col("sub_health_score")
     return j.select(
         "account_id",
-        risk_band(risk, 30, contiguous).alias("churn_risk"),
-        band([(adoption >= 70, "strong"), (in_band(adoption, 30, 69, contiguous), "average")], "poor").alias(
-            "product_adoption_status"
-        ),
-        flag((F.col("health_score") < 40) | (risk >= 70)).cast("bigint").alias("csm_alert_flag"),
+        *score_signals(contiguous),
         band([(sub < 40, "high"), (in_band(sub, 40, 69, contiguous), "medium")], "low").alias("renewal_risk"),
     )
 
