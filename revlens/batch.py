@@ -18,7 +18,7 @@ from revlens.operators import approx, audits
 from revlens.operators import conform as cf
 from revlens.operators import dedupe as dd
 from revlens.operators.dedupe import dedupe_by_id
-from revlens.plans import daily, history, jobs, lifecycle, marketing, predictive, product_use, retention
+from revlens.plans import daily, history, jobs, journey, lifecycle, marketing, predictive, product_use, retention
 from revlens.plans import scores as sc
 from revlens.plans.core import CoreTables
 from revlens.plans.models import RevOpsModels
@@ -293,6 +293,14 @@ def activation_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
     return lifecycle.activation_drivers(m.core.current_accounts, m.core.usage, m.core.logins, m.settings)
 
 
+def customer_journey_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish which customer each record belongs to, then count how far the customers of each month came."""
+    m, root = models(spark, source_dir), jobs.shared_root(spark)
+    write_table(journey.customers(m.core.leads, m.core.contacts, m.core.accounts), root, "marts", "customers")
+    people = read_table(spark, root, "marts", "customers")
+    return journey.customer_journey_funnel(people, m.activation_cohort, m.expansion_cohort)
+
+
 def support_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
     m = models(spark, source_dir)
     return lifecycle.support_backlog(m.core.tickets, m.settings)

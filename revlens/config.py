@@ -8,6 +8,8 @@ that a run is reproducible.
 
 from __future__ import annotations
 
+import os
+import uuid
 from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 
@@ -77,6 +79,25 @@ def materialise(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def shared_folder(spark: SparkSession, name: str) -> str:
+    """A new path under the folder that the session names in ``spark.checkpoint.dir``, which every executor can reach."""
+    base = checkpoint_dir(spark)
+    if not base:
+        raise ValueError("set spark.checkpoint.dir to a shared folder or pass a warehouse root")
+    return os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new shared folder and read it from there.
+
+    For loops: unlike a checkpoint, the files tell the optimizer their true
+    size, so its estimates do not multiply from round to round.
+    """
+    path = shared_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _ts_text(value: datetime) -> str:
     return f"{value.year:04d}-" + value.strftime("%m-%d %H:%M:%S")
 

@@ -11,13 +11,12 @@ which also cuts the lineage of long plans.
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.config import Settings, checkpoint_dir, configure_session
+from revlens.config import Settings, configure_session, shared_folder
 from revlens.operators import audits
 from revlens.operators.conform import conform
 from revlens.operators.dedupe import dedupe_by_id, merge_account_versions
@@ -37,10 +36,7 @@ def shared_root(spark: SparkSession, name: str = "revlens") -> str:
     The session must name ``spark.checkpoint.dir`` (a folder every executor
     can reach); a job run without an explicit warehouse writes below it.
     """
-    base = checkpoint_dir(spark)
-    if not base:
-        raise ValueError("set spark.checkpoint.dir to a shared folder or pass a warehouse root")
-    return os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
+    return shared_folder(spark, name)
 
 
 def raw_to_core(spark: SparkSession, source_dir: str, root: str) -> CoreTables:
