@@ -5,9 +5,9 @@ averaged and go into a linear softmax (ordinary or toxic); both are trained
 together in numpy.  A misspelt word that was never seen still shares most of
 its n-grams, and so its score, with the words it resembles.
 
-One toxic word makes a long document toxic, so a document has the score of its
-worst word, turned into a probability on labelled documents that the word
-model has not seen.
+However long a document is, a few toxic words make it toxic, while a single one
+may be harmless.  So the scores of its two worst words are turned into a
+probability, on labelled documents that the word model has not seen.
 """
 
 from __future__ import annotations
@@ -21,19 +21,23 @@ from pyspark.sql import functions as F
 
 from revlens.llm import wordhash
 
-#: Labelled documents to learn from, at most this many of each label; all texts are taken whole.
-TRAINING_DOCUMENTS = 800
+#: Labelled documents to learn from, at most this many of each kind; all texts are taken whole.
+TOXIC_DOCUMENTS, ORDINARY_DOCUMENTS = 800, 2400
 N_GRAMS = (3, 4, 5)
 BUCKET_BITS = 17
 DIMENSIONS = 12
-EPOCHS = 8
+#: Epochs, and steps taken at least, however few the words.
+EPOCHS, LEAST_STEPS = 8, 400
 #: Ordinary words per epoch: half are the most common ones, half are drawn anew each time.
 #: Toxic words all take part in every epoch.
 ORDINARY_WORDS = 30_000
 #: Words and n-grams that only toxic documents have count as toxic once chance would do this so rarely.
 MOST_CHANCE = 0.001
 TOXIC_FROM = 0.7
-_LEAST_LOGIT = -30.0
+#: Bytes of text scored at once; a task needs about 70 times as much memory for them.
+SCORED_AT_ONCE = 512 << 10
+#: Words below this are all equally ordinary.
+_LEAST_LOGIT = -6.0
 
 
 @dataclass
@@ -73,23 +77,28 @@ class ToxicityModel:
 
     weights: np.ndarray
     bias: float
-    slope: float = 1.0
+    slopes: tuple[float, float] = (1.0, 0.0)
     offset: float = 0.0
 
-    def worst_words(self, texts: pa.Array) -> np.ndarray:
-        """Highest word logit of each text; texts without words have the lowest possible."""
+    def worst_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The two highest word logits of each text, and which texts have words at all."""
         found = subwords(texts)
         total, count = np.zeros(len(found.starts)), np.zeros(len(found.starts))
         for buckets, (low, high) in zip(found.buckets, found.ranges()):
             sums = np.concatenate([[0.0], np.cumsum(self.weights[buckets], dtype=np.float64)])
             total += sums[high] - sums[low]
             count += high - low
-        worst = np.full(found.n_rows, _LEAST_LOGIT)
-        np.maximum.at(worst, found.rows, total / count + self.bias)
-        return worst
+        logits, worst = np.maximum(total / count + self.bias, _LEAST_LOGIT), np.full((found.n_rows, 2), _LEAST_LOGIT)
+        rows, first, words = np.unique(found.rows, return_index=True, return_counts=True)
+        for place in range(2) if len(rows) else ():
+            worst[rows, place] = highest = np.maximum.reduceat(logits, first)
+            holders = np.flatnonzero(logits == np.repeat(highest, words))
+            logits[holders[np.unique(found.rows[holders], return_index=True)[1]]] = _LEAST_LOGIT
+        return worst, np.isin(np.arange(found.n_rows), rows)
 
     def scores(self, texts: pa.Array) -> np.ndarray:
-        return _sigmoid(self.slope * self.worst_words(texts) + self.offset)
+        worst, worded = self.worst_words(texts)
+        return np.where(worded, _sigmoid(worst @ np.array(self.slopes) + self.offset), 0.0)
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -147,10 +156,12 @@ def _train_words(texts: pa.Array, toxic: np.ndarray, seed: int = 7) -> ToxicityM
     sizes = np.array([len(b) for b in bags])
     common, half = np.flatnonzero(~labels), ORDINARY_WORDS // 2
     common = common[np.argsort(-documents[common], kind="stable")]
-    for epoch in range(EPOCHS):
+    steps = -(-(labels.sum() + min(len(common), ORDINARY_WORDS)) // 256)
+    epochs = max(EPOCHS, -(-LEAST_STEPS // steps))
+    for epoch in range(epochs):
         ordinary = np.concatenate([common[:half], chance.permutation(common[half:])[:half]])
         order = chance.permutation(np.concatenate([np.flatnonzero(labels), ordinary]))
-        rate = 0.5 * (1 - epoch / EPOCHS)
+        rate = 0.5 * (1 - epoch / epochs)
         for at in range(0, len(order), 256):
             batch = order[at : at + 256]
             ids = np.concatenate([bags[i] for i in batch])
@@ -170,20 +181,20 @@ def _train_words(texts: pa.Array, toxic: np.ndarray, seed: int = 7) -> ToxicityM
 def train(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
     """Train on labelled texts: words on four fifths of them, the document probability on the rest."""
     if not 0 < toxic.sum() < len(toxic):
-        return ToxicityModel(np.zeros(1 << BUCKET_BITS, np.float32), 0.0, 0.0, -50.0 if not toxic.any() else 50.0)
+        return ToxicityModel(np.zeros(1 << BUCKET_BITS, np.float32), 0.0, (0.0, 0.0), -50.0 if not toxic.any() else 50.0)
     held = np.arange(len(toxic)) % 5 == 4
     if not 0 < toxic[held].sum() < held.sum():
         held = np.ones(len(toxic), bool)
     words = ~held if not held.all() else held
     model = _train_words(texts.filter(pa.array(words)), toxic[words])
-    worst, labels = np.clip(model.worst_words(texts.filter(pa.array(held))), -20, 20), toxic[held].astype(float)
+    worst, labels = model.worst_words(texts.filter(pa.array(held)))[0], toxic[held].astype(float)
     weight = np.where(labels > 0, 0.5 / labels.sum(), 0.5 / (1 - labels).sum())
-    slope, offset = 1.0, 0.0
-    for _ in range(3000):
-        error = (_sigmoid(slope * worst + offset) - labels) * weight
-        slope -= 0.3 * (error @ worst)
-        offset -= 0.3 * error.sum()
-    model.slope, model.offset = float(max(slope, 1e-3)), float(offset)
+    slopes, offset = np.array([1.0, 0.0]), 0.0
+    for _ in range(5000):
+        error = (_sigmoid(worst @ slopes + offset) - labels) * weight
+        slopes = np.maximum(slopes - 0.1 * (error @ worst), [1e-3, 0.0])
+        offset -= 0.1 * error.sum()
+    model.slopes, model.offset = tuple(slopes.tolist()), float(offset)
     return model
 
 
@@ -191,8 +202,8 @@ def train_on_labels(docs: DataFrame, labels: DataFrame, text_col: str = "text",
     """Train on documents whose label is known, a bounded choice of each label by a hash of the id."""
     known = labels.where(F.col(id_col).isNotNull() & F.col(label_col).isNotNull()).groupBy(id_col).agg(F.max(label_col).alias("_toxic"))
     chosen = None
-    for value in ("_toxic = 0", "_toxic <> 0"):
-        part = known.where(value).orderBy(F.xxhash64(id_col), id_col).limit(TRAINING_DOCUMENTS)
+    for value, most in (("_toxic = 0", ORDINARY_DOCUMENTS), ("_toxic <> 0", TOXIC_DOCUMENTS)):
+        part = known.where(value).orderBy(F.xxhash64(id_col), id_col).limit(most)
         chosen = part if chosen is None else chosen.union(part)
     rows = docs.select(id_col, F.col(text_col).alias("_text")).join(chosen, id_col).dropDuplicates([id_col])
     table = rows.select("_text", (F.col("_toxic") != 0).alias("toxic"), F.xxhash64(id_col).alias("order")).toArrow().sort_by("order")
@@ -204,6 +215,6 @@ def toxicity(text: Column, model: ToxicityModel) -> Column:
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        return pa.array(np.concatenate([np.zeros(0), *(model.scores(texts[rows]) for rows in wordhash.slices(texts))]))
+        return pa.array(np.concatenate([np.zeros(0), *(model.scores(texts[rows]) for rows in wordhash.slices(texts, SCORED_AT_ONCE))]))
 
     return score(text)
