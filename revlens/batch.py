@@ -9,6 +9,7 @@ model with the default reporting date.
 from __future__ import annotations
 
 from datetime import date, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,8 +23,9 @@ from revlens.plans import daily, history, jobs, journey, lifecycle, marketing, p
 from revlens.plans import scores as sc
 from revlens.plans.core import CoreTables
 from revlens.plans.models import RevOpsModels
+from revlens.sources import catalog
 from revlens.sources.raw import read_raw, read_raw_tables
-from revlens.sources.schemas import RAW_TABLE_NAMES
+from revlens.sources.schemas import LANDED_TABLE_NAMES, RAW_TABLE_NAMES
 from revlens.sources.seeds import lookup_seed
 from revlens.sources.sinks import read_table, write_table
 from revlens.streaming import activity, ingest
@@ -350,6 +352,16 @@ def orphan_key_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return audits.orphan_key_audit(_raw_tables(spark, source_dir))
 
 
+def data_dictionary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish every landed table as ``raw.<table>`` in the catalog, with a profile of all columns."""
+    configure_session(spark)
+    root, profiles = jobs.shared_root(spark), []
+    for name in LANDED_TABLE_NAMES:
+        catalog.publish(read_raw(spark, source_dir, name), f"raw.{name}", root)
+        profiles.append(catalog.column_profile(spark, f"raw.{name}"))
+    return reduce(DataFrame.union, profiles)
+
+
 def source_freshness(spark: SparkSession, source_dir: str) -> DataFrame:
     m = models(spark, source_dir)
     return audits.source_freshness(m.core.by_source_name(), m.settings)

@@ -261,16 +261,18 @@ def customer_360(
     opportunities: DataFrame,
     activity: list[DataFrame],
     scores: DataFrame,
-    sub_health: DataFrame | None,
+    sub_health: DataFrame,
     settings: Settings,
+    per_subscription: bool = True,
 ) -> DataFrame:
     """What a customer team looks up before a call: who the account is, what it
     pays, how it uses the product, where it struggles and what is being sold.
 
     ``activity`` holds the usage, login and ticket signals that the account
     score is built from, whole, so Spark computes each of them once for both.
-    With ``sub_health`` there is one row per subscription (one without any for
-    an account that has none); without it, one row per account.
+    There is one row per subscription (one without any for an account that has
+    none) or, unless ``per_subscription``, one row per account that sums up its
+    subscriptions: how many, the lowest health and the days to the next renewal.
     """
     key = "account_id"
     people = contacts.groupBy(key).agg(
@@ -288,6 +290,12 @@ def customer_360(
         "T": "tickets_90d", "HP": "high_priority_tickets_90d", "R": "hours_to_resolve_90d",
     }).fillna(0, ["usage_events_30d", "active_contacts_30d", "active_days_30d", "logins_30d", "tickets_90d",
                   "high_priority_tickets_90d", "billed_30d", "open_deals", "open_amount"])
-    if sub_health is not None:
+    if per_subscription:
         profile = profile.join(sub_health.select(key, "subscription_id", "sub_health_score", "days_to_renewal"), key, "left")
+    else:
+        renewal = F.when(F.col("days_to_renewal") >= 0, F.col("days_to_renewal"))
+        held = sub_health.groupBy(key).agg(
+            F.count("*").alias("subscriptions"), F.min("sub_health_score").alias("lowest_sub_health_score"), F.min(renewal).alias("days_to_next_renewal")
+        )
+        profile = profile.join(held, key, "left").fillna(0, ["subscriptions"])
     return profile.withColumn("model_updated_at", F.lit(settings.as_of_text))

@@ -131,7 +131,7 @@ class RevOpsModels:
         ]
         return marts.customer_360(
             c.current_accounts, c.contacts, c.billing, c.opportunities, activity, self.account_score,
-            self.subscription_health if per_subscription else None, self.settings,
+            self.subscription_health, self.settings, per_subscription,
         )
 
     @cached_property
