@@ -111,6 +111,15 @@ def _lookup(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return cf.conform(lookup_seed(_raw(spark, source_dir, "crm_lookups"), name), name)
 
 
+def conform_geos(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Country and region per geo id, from the CRM's lookup export."""
+    return _lookup(spark, source_dir, "geos")
+
+
+def conform_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    return cf.conform_products(_raw(spark, source_dir, "products"))
+
+
 def conform_users(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales, success, support and finance staff from the CRM's lookup export."""
     return _lookup(spark, source_dir, "users")
@@ -133,7 +142,9 @@ def contact_score(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def lead_score(spark: SparkSession, source_dir: str) -> DataFrame:
-    return models(spark, source_dir).lead_score
+    """Lead scores from source, medium and the marketing touches of the last 30 days."""
+    m = models(spark, source_dir)
+    return sc.lead_score(m.core.leads, conform_marketing_touches(spark, source_dir), m.settings)
 
 
 def account_nps(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -235,7 +246,7 @@ def renewal_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def product_adoption(spark: SparkSession, source_dir: str) -> DataFrame:
     m = models(spark, source_dir)
-    products = cf.conform_products(_raw(spark, source_dir, "products"))
+    products = conform_products(spark, source_dir)
     return sc.product_adoption(products, conform_feature_adoption(spark, source_dir), m.core.accounts, m.settings)
 
 
@@ -273,7 +284,7 @@ def usage_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def product_recommendations(spark: SparkSession, source_dir: str, as_of: datetime = datetime(2023, 12, 1)) -> DataFrame:
     """Three further products for each account, learnt from the feature uses before ``as_of``."""
-    products = cf.conform_products(_raw(spark, source_dir, "products"))
+    products = conform_products(spark, source_dir)
     uses = conform_feature_adoption(spark, source_dir)
     return product_use.product_recommendations(conform_accounts(spark, source_dir), uses, products, as_of)
 

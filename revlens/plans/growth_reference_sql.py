@@ -5,6 +5,12 @@ from __future__ import annotations
 
 from revlens.operators.reference_sql import MIN, SEC, TYPED, text_time
 
+CONFORM_GEOS_SQL = """
+SELECT lookup_id AS geo_id, country, region FROM crm_lookups WHERE lookup = 'geo'"""
+
+CONFORM_PRODUCTS_SQL = """
+SELECT product_id, product_name FROM products"""
+
 CONFORM_USERS_SQL = """
 SELECT lookup_id AS user_id, geo_id, name AS full_name, email, team, role FROM crm_lookups WHERE lookup = 'user'"""
 
@@ -94,6 +100,8 @@ SELECT contact_id, min(t) AS session_start, max(t) AS session_end, date_sub('min
 FROM numbered GROUP BY contact_id, nr"""
 
 REFERENCE_SQL = {
+    "conform_geos": CONFORM_GEOS_SQL,
+    "conform_products": CONFORM_PRODUCTS_SQL,
     "conform_users": CONFORM_USERS_SQL,
     "conform_opportunity_stages": CONFORM_OPPORTUNITY_STAGES_SQL,
     "conform_feature_adoption": CONFORM_FEATURE_ADOPTION_SQL,
