@@ -110,7 +110,7 @@ def _counted(docs: DataFrame, schema: str, count: Callable[[Texts], Iterator[lis
             for key in table.select(["lang", "shard"]).group_by(["lang", "shard"]).aggregate([]).to_pylist():
                 rows = table.filter((pc.field("lang") == key["lang"]) & (pc.field("shard") == key["shard"]))
                 texts = rows["text"].combine_chunks()
-                for part in slices(texts, 2 << 20):
+                for part in slices(texts, 1 << 20):
                     for columns in count(_read(texts[part], rows["lang"].combine_chunks()[part])):
                         size = len(columns[0])
                         fixed = [pa.repeat(key["lang"], size), pa.repeat(pa.scalar(key["shard"], pa.int32()), size)]
