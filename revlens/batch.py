@@ -28,7 +28,7 @@ from revlens.sources.raw import read_raw, read_raw_tables
 from revlens.sources.schemas import LANDED_TABLE_NAMES, RAW_TABLE_NAMES
 from revlens.sources.seeds import lookup_seed
 from revlens.sources.sinks import read_table, write_table
-from revlens.streaming import activity, ingest
+from revlens.streaming import activity, ingest, silence
 
 
 def models(spark: SparkSession, source_dir: str, settings: Settings | None = None,
@@ -497,3 +497,12 @@ def stream_daily_activity(spark: SparkSession, source_dir: str) -> DataFrame:
 def total_revenue_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     """Forecast billed revenue per month summed over all accounts."""
     return predictive.total_revenue_forecast(revenue_forecast(spark, source_dir))
+
+
+def stream_silence_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    configure_session(spark)
+    root = jobs.shared_root(spark)
+    usage = ingest.read_landing(spark, source_dir, "usage_events", "usage_events*.parquet")
+    logins = ingest.read_landing(spark, source_dir, "login_events", "login_events*.parquet")
+    silence.start_silence_alerts(usage, logins, root).awaitTermination()
+    return silence.read_silence_alerts(spark, root)

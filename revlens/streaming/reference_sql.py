@@ -1,6 +1,6 @@
 """DuckDB SQL stating the final results of the streaming jobs once every
 landed row has arrived: one row per event id for the ingested facts, and
-the daily activity figures over unique events."""
+the daily activity figures over unique events, and the silences of accounts."""
 
 from __future__ import annotations
 
@@ -24,8 +24,22 @@ SELECT account_id, CAST(ts AS DATE) AS activity_date,
 FROM ev WHERE account_id IS NOT NULL AND ts IS NOT NULL
 GROUP BY ALL"""
 
+STREAM_SILENCE_ALERTS_SQL = f"""
+WITH activity AS (
+  SELECT account_id, event_timestamp AS ts FROM ({TYPED_USAGE}) u
+  UNION
+  SELECT account_id, login_time FROM ({TYPED_LOGINS}) l
+), following AS (
+  SELECT account_id, ts AS silent_since, ts + INTERVAL 14 DAY AS alert_at,
+         lead(ts) OVER (PARTITION BY account_id ORDER BY ts) AS resumed_at, max(ts) OVER () AS latest
+  FROM activity WHERE account_id IS NOT NULL AND ts IS NOT NULL
+)
+SELECT account_id, silent_since, alert_at, resumed_at
+FROM following WHERE coalesce(resumed_at, latest) >= alert_at"""
+
 REFERENCE_SQL = {
     "stream_usage_ingest": STREAM_USAGE_INGEST_SQL,
     "stream_login_ingest": STREAM_LOGIN_INGEST_SQL,
     "stream_daily_activity": STREAM_DAILY_ACTIVITY_SQL,
+    "stream_silence_alerts": STREAM_SILENCE_ALERTS_SQL,
 }
