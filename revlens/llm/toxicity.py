@@ -42,18 +42,32 @@ _LEAST_LOGIT = -6.0
 
 @dataclass
 class Subwords:
-    """Words of some texts: their rows, and for each n-gram length the bucket at every byte."""
+    """Words of some texts and their rows; n-grams are only built where they are asked for."""
 
     starts: np.ndarray
     ends: np.ndarray
     rows: np.ndarray
     n_rows: int
-    buckets: list[np.ndarray]
-    longest: np.ndarray  # the longest n-gram at every byte, as a number
+    eights: np.ndarray  # the eight bytes from every position on, as a number; takes no memory of its own
 
-    def ranges(self) -> list[tuple[np.ndarray, np.ndarray]]:
+    def ranges(self, n: int) -> tuple[np.ndarray, np.ndarray]:
         """First and last position (exclusive) of each word's n-grams, the gaps around it included."""
-        return [(self.starts - 1, np.maximum(self.ends + 2 - n, self.starts - 1)) for n in N_GRAMS]
+        return self.starts - 1, np.maximum(self.ends + 2 - n, self.starts - 1)
+
+    def positions(self, words: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+        """Positions of all n-grams of the given words, and how many each word has."""
+        low, high = (side[words] for side in self.ranges(n))
+        each = high - low
+        return np.repeat(low - np.cumsum(each) + each, each) + np.arange(each.sum()), each
+
+    def grams(self, n: int, at: np.ndarray | slice = slice(None)) -> np.ndarray:
+        return self.eights[at] & np.uint64((1 << 8 * n) - 1)
+
+    def buckets(self, n: int, at: np.ndarray | slice = slice(None)) -> np.ndarray:
+        grams = self.grams(n, at)
+        grams *= np.uint64(0x9E3779B97F4A7C15 + 2 * n)
+        grams >>= np.uint64(64 - BUCKET_BITS)
+        return grams.astype(np.int32)
 
 
 def subwords(texts: pa.Array) -> Subwords:
@@ -67,8 +81,7 @@ def subwords(texts: pa.Array) -> Subwords:
     change = np.flatnonzero(inside[1:] != inside[:-1]) + 1
     starts, ends = change[::2], change[1::2]
     eights = np.lib.stride_tricks.as_strided(data[:8].view("<u8"), (len(data) - 7,), (1,))
-    buckets = [((eights & np.uint64((1 << 8 * n) - 1)) * np.uint64(0x9E3779B97F4A7C15 + 2 * n) >> np.uint64(64 - BUCKET_BITS)).astype(np.int32) for n in N_GRAMS]
-    return Subwords(starts, ends, np.searchsorted(spaced, starts, side="right") - 1, len(offsets) - 1, buckets, eights & np.uint64((1 << 8 * N_GRAMS[-1]) - 1))
+    return Subwords(starts, ends, np.searchsorted(spaced, starts, side="right") - 1, len(offsets) - 1, eights)
 
 
 @dataclass
@@ -84,8 +97,9 @@ class ToxicityModel:
         """The two highest word logits of each text, and which texts have words at all."""
         found = subwords(texts)
         total, count = np.zeros(len(found.starts)), np.zeros(len(found.starts))
-        for buckets, (low, high) in zip(found.buckets, found.ranges()):
-            sums = np.concatenate([[0.0], np.cumsum(self.weights[buckets], dtype=np.float64)])
+        for n in N_GRAMS:
+            low, high = found.ranges(n)
+            sums = np.concatenate([[0.0], np.cumsum(self.weights[found.buckets(n)], dtype=np.float64)])
             total += sums[high] - sums[low]
             count += high - low
         logits, worst = np.maximum(total / count + self.bias, _LEAST_LOGIT), np.full((found.n_rows, 2), _LEAST_LOGIT)
@@ -128,15 +142,19 @@ def _word_examples(texts: pa.Array, toxic: np.ndarray) -> tuple[list[np.ndarray]
     words, first, word = np.unique(hashes, return_index=True, return_inverse=True)
     _, in_all, is_toxic = _only_toxic(word, found.rows, toxic)
     in_ordinary = np.bincount(word, ~toxic[found.rows], len(words)) > 0
-    low, high = found.ranges()[-1]
-    each = high - low
-    at = np.repeat(low - np.cumsum(each) + each, each) + np.arange(each.sum())
-    grams, _, marks = _only_toxic(found.longest[at], np.repeat(found.rows, each), toxic)
-    marked = np.concatenate([[0], np.cumsum(np.isin(found.longest, grams[marks]))])
-    is_toxic |= (marked[high] > marked[low])[first] & ~in_ordinary
+    longest = N_GRAMS[-1]
+    once = np.unique(word * found.n_rows + found.rows, return_index=True)[1]  # each word once per document
+    at, each = found.positions(once, longest)
+    grams, _, marks = _only_toxic(found.grams(longest, at), np.repeat(found.rows[once], each), toxic)
+    at, each = found.positions(first, longest)
+    marked = np.bincount(np.repeat(np.arange(len(words)), each), np.isin(found.grams(longest, at), grams[marks]), len(words)) > 0
+    is_toxic |= marked & ~in_ordinary
     use = np.flatnonzero(in_ordinary | is_toxic)
-    ranges = [(low[first[use]], high[first[use]]) for low, high in found.ranges()]
-    bags = [np.concatenate([b[low[i] : high[i]] for b, (low, high) in zip(found.buckets, ranges)]) for i in range(len(use))]
+    parts = []
+    for n in N_GRAMS:
+        at, each = found.positions(first[use], n)
+        parts.append(np.split(found.buckets(n, at), np.cumsum(each)[:-1]))
+    bags = [np.concatenate(of_word) for of_word in zip(*parts)]
     return bags, is_toxic[use], in_all[use]
 
 
