@@ -113,7 +113,7 @@ def shingles(found: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
     return run_hashes([found.hashes[k : k + n] for k in range(width)])[at], at
 
 
-def slices(texts: pa.Array, most_bytes: int = 4 << 20) -> Iterator[slice]:
+def slices(texts: pa.Array, most_bytes: int = 1 << 20) -> Iterator[slice]:
     """Runs of rows with about ``most_bytes`` of text each; a longer row stays whole."""
     group = np.cumsum(np.diff(text_buffer(texts)[1]) + 64) // most_bytes
     cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(texts)]
