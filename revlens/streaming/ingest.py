@@ -51,13 +51,15 @@ def ingest_paths(root: str, table: str) -> IngestPaths:
 
 def read_landing(spark: SparkSession, landing_dir: str, table: str, file_glob: str | None = None,
                  max_files_per_trigger: int | None = FILES_PER_BATCH) -> DataFrame:
-    """Stream the raw files of ``table`` arriving in ``landing_dir``."""
+    """Stream the raw files of ``table`` arriving in ``landing_dir``.
+
+    ``file_glob`` picks entries of that folder: Parquet files, or folders of
+    them as Spark writes a table.
+    """
     reader = spark.readStream.schema(raw_schema(table))
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(landing_dir)
+    return reader.parquet(os.path.join(landing_dir, file_glob) if file_glob else landing_dir)
 
 
 def split_stream(raw: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:

@@ -37,6 +37,15 @@ def land(spark, folder, table, rows, part):
     raw(spark, table, rows).coalesce(1).write.mode("overwrite").parquet(os.path.join(folder, f"{table}-{part}"))
 
 
+@pytest.mark.parametrize(("query", "rows"), [
+    ("stream_usage_ingest", 6), ("stream_silence_alerts", 1),
+])
+def test_streams_read_tables_that_are_folders_of_files(spark, scratch_dir, query, rows):
+    for table, landed in (("usage_events", USAGE_2 + USAGE_1), ("login_events", LOGINS_2)):
+        raw(spark, table, landed).repartition(2).write.parquet(os.path.join(scratch_dir, f"{table}.parquet"))
+    assert getattr(batch, query)(spark, scratch_dir).count() == rows
+
+
 def test_usage_ingest_restart_dedupes_and_quarantines(spark, scratch_dir):
     landing = os.path.join(scratch_dir, "landing")
     root = os.path.join(scratch_dir, "wh")
