@@ -27,10 +27,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.config import FILES_PER_BATCH, configure_streaming
+from revlens.config import configure_streaming
 from revlens.functions.columns import try_parse_text_time
-from revlens.sources.schemas import raw_schema
 from revlens.sources.sinks import read_if_exists
+from revlens.streaming.ingest import read_landing
 
 KEYS = ["account_id", "activity_date"]
 
@@ -121,14 +121,8 @@ def start_daily_activity(
     spark: SparkSession, landing_dir: str, root: str, usage_glob: str | None = None,
     login_glob: str | None = None, available_now: bool = True,
 ):
-    def stream(table: str, glob: str | None) -> DataFrame:
-        reader = spark.readStream.schema(raw_schema(table)).option("maxFilesPerTrigger", FILES_PER_BATCH)
-        if glob:
-            reader = reader.option("pathGlobFilter", glob)
-        return reader.parquet(landing_dir)
-
-    events = narrow_usage(stream("usage_events", usage_glob)).unionByName(
-        narrow_logins(stream("login_events", login_glob))
+    events = narrow_usage(read_landing(spark, landing_dir, "usage_events", usage_glob)).unionByName(
+        narrow_logins(read_landing(spark, landing_dir, "login_events", login_glob))
     )
     return run_fold(unique_events(events), root, available_now)
 

@@ -38,7 +38,7 @@ def land(spark, folder, table, rows, part):
 
 
 @pytest.mark.parametrize(("query", "rows"), [
-    ("stream_usage_ingest", 6), ("stream_login_ingest", 2), ("stream_silence_alerts", 1),
+    ("stream_usage_ingest", 6), ("stream_login_ingest", 2), ("stream_daily_activity", 2), ("stream_silence_alerts", 1),
 ])
 def test_streams_read_tables_that_are_folders_of_files(spark, scratch_dir, query, rows):
     for table, landed in (("usage_events", USAGE_2 + USAGE_1), ("login_events", LOGINS_2)):
