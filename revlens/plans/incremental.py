@@ -25,7 +25,7 @@ from revlens.config import configure_session
 from revlens.operators.conform import conform
 from revlens.operators.dedupe import latest_versions
 from revlens.sources.schemas import FACT_DATE_COLUMN, VERSION_COLUMN, typed_schema
-from revlens.sources.sinks import PARTITION_COLUMN, layer_path, read_if_exists
+from revlens.sources.sinks import COMPRESSION, PARTITION_COLUMN, by_month, layer_path, read_if_exists
 
 STORE = "core_store"
 _LOG = "version long, load string, extract string, source_rows long, replaces boolean"
@@ -74,15 +74,15 @@ def load_extract(spark: SparkSession, root: str, table: str, extract: DataFrame,
     typed = conform(extract, table)
     if appends(table):
         month = F.trunc(F.to_date(FACT_DATE_COLUMN[table]), "month")
-        new = typed.dropDuplicates([key]).withColumn(PARTITION_COLUMN, month)
         months = [row[0] for row in typed.select(month).distinct().collect()]
-        new = new.join(read_stored(spark, root, table, months).select(key), key, "left_anti").select(*typed.columns, PARTITION_COLUMN)
-        laid_out = new.hint("rebalance", PARTITION_COLUMN).sortWithinPartitions(PARTITION_COLUMN, FACT_DATE_COLUMN[table])
-        laid_out.write.partitionBy(PARTITION_COLUMN).parquet(f"{path}/data/load={load}")
+        stored = read_stored(spark, root, table, months).select(key)
+        new = typed.dropDuplicates([key]).join(stored, key, "left_anti").select(*typed.columns)
+        writer = by_month(new, FACT_DATE_COLUMN[table])
     else:
         both = read_stored(spark, root, table).unionByName(typed)
         merged = latest_versions(both, key, VERSION_COLUMN[table]) if table in VERSION_COLUMN else both.dropDuplicates([key])
-        merged.write.parquet(f"{path}/data/load={load}")
+        writer = merged.write
+    writer.option("compression", COMPRESSION).parquet(f"{path}/data/load={load}")
     newest = log.agg(F.max("version")).first()[0] or 0
     entry = spark.createDataFrame([(newest + 1, load, name, extract.count(), not appends(table))], _LOG)
     entry.coalesce(1).write.mode("append").parquet(f"{path}/log")

@@ -14,7 +14,7 @@ from revlens import batch
 from revlens.operators import audits
 from revlens.plans import jobs
 from revlens.streaming import activity, ingest
-from revlens.sources.sinks import read_table, write_table
+from revlens.sources.sinks import by_month, read_table, write_table
 from tests.tables import raw, typed
 
 USAGE_1 = [
@@ -186,3 +186,9 @@ def test_a_merge_that_stops_half_way_loses_no_account(spark, scratch_dir, monkey
 def test_a_fact_without_rows_is_read_back(spark, scratch_dir):
     write_table(typed(spark, "usage_events", []), scratch_dir, "staging", "usage_events", "event_timestamp")
     assert read_table(spark, scratch_dir, "staging", "usage_events").columns == typed(spark, "usage_events", []).columns
+
+
+def test_a_fact_is_laid_out_without_a_shuffle(spark):
+    events = typed(spark, "usage_events", [{"event_id": "e1"}])
+    laid_out = by_month(events, "event_timestamp")._df
+    assert "Exchange" not in laid_out._jdf.queryExecution().executedPlan().toString()
