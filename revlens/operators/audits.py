@@ -28,20 +28,28 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 # ---------------------------------------------------------------- key uniqueness
 
 
+def _hashes(name: str, columns: list) -> list[Column]:
+    return [F.xxhash64(*columns).alias(f"{name}_a"), F.xxhash64(F.lit(name), *columns).alias(f"{name}_b")]
+
+
 def key_uniqueness(df: DataFrame, table: str, id_col: str) -> DataFrame:
     """Row count, distinct ids, repeated ids and exact repeated rows of one table.
 
-    Rows are grouped once by all columns (map-side combine collapses copies
-    before the shuffle); the per-row counts are then grouped by id.
+    Rows are grouped once by their content (map-side combine collapses copies
+    before the shuffle); the per-row counts are then grouped by id.  Hashes of
+    128 bits stand for rows and ids, so that no row is shuffled whole.
     """
-    by_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    by_id = by_row.groupBy(id_col).agg(
+    # A hash passes over NULLs, so it also takes in which columns are NULL.
+    content = [*df.columns, *(F.col(c).isNull() for c in df.columns)]
+    row, key = _hashes("_row", content), _hashes("_id", [id_col])
+    by_row = df.groupBy(*row, *key, F.col(id_col).isNotNull().alias("_has_id")).agg(F.count(F.lit(1)).alias("_copies"))
+    by_id = by_row.groupBy("_id_a", "_id_b", "_has_id").agg(
         F.sum("_copies").alias("_rows"), F.count(F.lit(1)).alias("_versions")
     )
     return by_id.agg(
         F.sum("_rows").alias("total_rows"),
-        F.count(F.col(id_col)).alias("distinct_ids"),
-        F.count_if(F.col(id_col).isNotNull() & (F.col("_rows") > 1)).alias("repeated_ids"),
+        F.count_if("_has_id").alias("distinct_ids"),
+        F.count_if(F.col("_has_id") & (F.col("_rows") > 1)).alias("repeated_ids"),
         (F.sum("_rows") - F.sum("_versions")).alias("repeated_rows"),
     ).select(
         F.lit(table).alias("table_name"),

@@ -192,3 +192,11 @@ def test_a_fact_is_laid_out_without_a_shuffle(spark):
     events = typed(spark, "usage_events", [{"event_id": "e1"}])
     laid_out = by_month(events, "event_timestamp")._df
     assert "Exchange" not in laid_out._jdf.queryExecution().executedPlan().toString()
+
+
+def test_uniqueness_audit_shuffles_no_whole_rows(spark):
+    rows = [("a", "x", None), ("a", None, "x"), ("b", "x", "y"), ("b", "x", "y"), (None, "x", "y"), (None, "x", "y"), ("", None, None)]
+    audit = audits.key_uniqueness(spark.createDataFrame(rows, "id string, first string, second string"), "t", "id")
+    assert tuple(audit.first()) == ("t", 7, 3, 2, 2)
+    shuffles = [line for line in audit._jdf.queryExecution().executedPlan().toString().splitlines() if "hashpartitioning" in line]
+    assert shuffles and not any("first" in line for line in shuffles)
