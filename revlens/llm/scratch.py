@@ -20,12 +20,12 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as Parquet and read it from there.
+def written(df: DataFrame, name: str, **options) -> DataFrame:
+    """Write ``df`` as Parquet, with the writer's ``options``, and read it from there.
 
     This cuts the lineage: what reads the result neither computes ``df``
     again nor depends on the executors that computed it.
     """
     path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

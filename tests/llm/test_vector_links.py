@@ -40,3 +40,15 @@ def test_odd_rows(spark):
     got = sorted((tuple(r) for r in vector_links.near_duplicate_vectors(frame, "id", "v", 0.95).collect()), key=str)
     assert got == brute_force(rows)
     assert vector_links.near_duplicate_vectors(frame.where("false"), "id", "v", 0.95).count() == 0
+
+
+def test_each_vector_is_stored_once_for_all_comparisons(spark, monkeypatch):
+    stored = {}
+    written = vector_links.written
+    monkeypatch.setattr(vector_links, "written", lambda df, name, **options: stored.setdefault(name, written(df, name, **options)))
+    monkeypatch.setattr(vector_links, "CELL_VECTORS", 10)
+    monkeypatch.setattr(vector_links, "BLOCK_VECTORS", 4)
+    rows = [(i, v) for i, v in enumerate(np.random.default_rng(3).normal(size=(60, 8)).tolist())]
+    found = vector_links.near_duplicate_vectors(spark.createDataFrame(rows, "id long, v array<double>"), "id", "v", 0.8)
+    assert sorted((tuple(r) for r in found.collect()), key=str) == brute_force(rows, 0.8)
+    assert stored["blocks"].selectExpr("sum(size(vectors))").first()[0] == 60
