@@ -7,9 +7,12 @@ and that split is its encoding.
 
 That rule is a finite-state transducer.  It reads a byte at a time; its state
 is the set of boundaries from which a token may still grow, and each step
-names the one token that would end the encoding there.  Tokens on which all
-open boundaries agree are certain and are emitted, so in a long piece it lags
-behind its input by a bounded stretch.  The deterministic machine is built
+names the one token that would end the encoding there.  New pieces of a batch
+of texts go through it side by side, one byte of all of them per step, as
+array operations on two fixed tables: how tokens are spelt and which pairs
+merge.  Very long pieces go alone: tokens on which all open boundaries agree
+are certain and are emitted, so the transducer lags behind its input by a
+bounded stretch.  There the deterministic machine is built
 only as far as texts need it: a state's successor is worked out the first
 time a byte leads there.
 """
@@ -22,7 +25,7 @@ import functools
 import gc
 import os
 from collections.abc import Callable, Iterable, Iterator
-from itertools import chain
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -33,16 +36,13 @@ from pyspark.sql import functions as F
 from revlens.llm import wordhash
 
 #: How text is cut into pieces before encoding; contractions, words, numbers, signs and white space.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SPLIT_PATTERN = r"""'(?:[stmd]|re|ve|ll)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Deterministic states kept per Python process (beyond that, building starts afresh), and
-#: remembered pieces (beyond that, those not seen lately are forgotten).
-MOST_STATES = 250_000
-MOST_PIECES = 200_000
-#: Bytes of a piece after which the tokens that are certain by then are emitted.
-STRETCH = 4096
-#: Longer pieces are encoded each time instead of being remembered.
-REMEMBERED_LENGTH = 64
+#: Deterministic states kept per Python process, and remembered pieces; beyond that, both start afresh.
+MOST_STATES = 50_000
+MOST_PIECES = 300_000
+#: Pieces of more bytes are encoded alone; after each such stretch the tokens that are certain by then are emitted.
+STRETCH = 512
 
 _NEVER = 1 << 62
 #: The start of a piece: no token before it, no byte since.
@@ -84,20 +84,55 @@ class _States(dict):
 
 
 class _Pieces(dict):
-    """Token ids of the pieces seen lately, encoded when they are first asked for."""
+    """Numbers pieces as they are first asked for, and holds the token ids of those encoded so far."""
 
-    def __init__(self, encode: Callable[[str], tuple[int, ...]]) -> None:
-        self.encode = encode
-        self.older: dict[str, tuple[int, ...]] = {}
+    def __init__(self) -> None:
+        self.clear()
+
+    def __missing__(self, piece: str) -> int:
+        number = self[piece] = len(self)
+        return number
 
-    def __missing__(self, piece: str) -> tuple[int, ...]:
-        tokens = self.older.get(piece) or self.encode(piece)
-        if len(piece) <= REMEMBERED_LENGTH:
-            if len(self) >= MOST_PIECES:
-                self.older = dict(self)
-                self.clear()
-            self[piece] = tokens
-        return tokens
+    def clear(self) -> None:
+        super().clear()
+        self.tokens, self.ends = np.zeros(0, np.int32), np.zeros(1, np.int64)
+
+    def add(self, tokens: np.ndarray, counts: np.ndarray) -> None:
+        """Token ids of the next pieces without any, and how many each of them has."""
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(counts)])
+        self.tokens = np.concatenate([self.tokens, tokens])
+
+
+class _Table:
+    """Looks up many whole numbers at once; -1 for those it does not hold."""
+
+    def __init__(self, entries: dict[int, int]) -> None:
+        bits = max(4, (4 * len(entries)).bit_length())
+        self.shift, self.last = np.uint64(64 - bits), (1 << bits) - 1
+        self.keys, self.values = np.full(1 << bits, -1, np.int64), np.full(1 << bits, -1, np.int32)
+        keys, values = np.array(list(entries), np.int64), np.array(list(entries.values()), np.int32)
+        slots = self._slots(keys)
+        while len(keys):
+            free = self.keys[slots] < 0
+            self.keys[slots[free]] = keys[free]
+            placed = self.keys[slots] == keys
+            self.values[slots[placed]] = values[placed]
+            keys, values, slots = keys[~placed], values[~placed], (slots[~placed] + 1) & self.last
+
+    def _slots(self, keys: np.ndarray) -> np.ndarray:
+        return ((keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> self.shift).view(np.int64)
+
+    def __getitem__(self, keys: np.ndarray) -> np.ndarray:
+        slots = self._slots(keys)
+        there = self.keys[slots]
+        values = self.values[slots]
+        todo = np.flatnonzero((there != keys) & (there >= 0))
+        while len(todo):
+            slots[todo] = at = (slots[todo] + 1) & self.last
+            there = self.keys[at]
+            values[todo] = self.values[at]
+            todo = todo[(there != keys[todo]) & (there >= 0)]
+        return values
 
 
 class BytePairTransducer:
@@ -107,10 +142,26 @@ class BytePairTransducer:
         self.ranks = ranks
         self.bytes_of = {token: piece for piece, token in ranks.items()}
         self.unfinished = {piece[:end] for piece in ranks for end in range(1, len(piece))}
-        self.edges = functools.lru_cache(None)(self._edges)
+        size = max(self.bytes_of) + 1
+        self.lengths = np.zeros(size, np.int64)
+        #: The two tokens whose merge completes each token, and its rank; -1 for single bytes, which no merge makes.
+        self.left, self.right, self.made = (np.full(size, -1, np.int64) for _ in range(3))
+        #: Tokens that merging their bytes gives; others only stand for a whole piece.
+        self.reached = np.zeros(size, bool)
+        for token, piece in sorted(self.bytes_of.items()):
+            self.lengths[token] = len(piece)
+            parts = self._last_merge(token) if len(piece) > 1 else ()
+            self.reached[token] = parts is not None and all(part < token and self.reached[part] for part in parts)
+            if parts:
+                self.left[token], self.right[token], self.made[token] = *parts, token
+        self.merges = _Table({
+            self.ranks[piece[:cut]] << 32 | self.ranks[piece[cut:]]: token
+            for piece, token in ranks.items() for cut in range(1, len(piece)) if piece[:cut] in ranks and piece[cut:] in ranks
+        })
+        self._spell()
         self.may_follow = functools.lru_cache(MOST_STATES)(self._may_follow)
         self.states = _States(self._advance)
-        self.pieces = _Pieces(self._encode)
+        self.pieces = _Pieces()
 
     def _last_merge(self, token: int) -> tuple[int, int] | None:
         """The two tokens whose merge completes ``token``; None if merging its bytes never gives it."""
@@ -123,36 +174,89 @@ class BytePairTransducer:
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
         return self.ranks[parts[0]], self.ranks[parts[1]]
 
-    def _edges(self, token: int) -> tuple[list[tuple[bytes, int]], list[tuple[bytes, int]]] | None:
-        """What stands at the token's left and right edge while it is merged, each with the rank that ends it.
-
-        Merges happen in the order of their ranks, because a token's parts
-        have lower ranks than the token.  None: merging never gives the token.
+    def _spell(self) -> None:
+        """The machine that spells tokens: from a node and a byte to the next node, and the token complete there."""
+        nodes = {b"": 0}
+        for piece, token in self.ranks.items():
+            if self.reached[token]:
+                for end in range(1, len(piece) + 1):
+                    nodes.setdefault(piece[:end], len(nodes))
+        self.next_node = _Table({nodes[path[:-1]] << 8 | path[-1]: node for path, node in nodes.items() if path})
+        self.first_node = np.array([nodes.get(byte, -1) for byte in _BYTES])
+        self.grows = np.zeros(len(nodes), bool)
+        self.grows[[nodes[path[:-1]] for path in nodes if path]] = True
+        complete = (self.ranks.get(path, -1) for path in nodes)
+        self.complete = np.fromiter((token if token >= 0 and self.reached[token] else -1 for token in complete), np.int64, len(nodes))
+
+    def _neighbours(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Whether no merge across the boundary comes before those that build the two tokens, for many pairs.
+
+        Goes back in time: the merge made last is undone first, and what then
+        meets at the boundary must not merge before it.  Of equal merges the left one comes first.
         """
-        piece = self.bytes_of[token]
-        if len(piece) == 1:
-            return [(piece, _NEVER)], [(piece, _NEVER)]
-        parts = self._last_merge(token)
-        if parts is None or max(parts) >= token:
-            return None
-        left, right = self.edges(parts[0]), self.edges(parts[1])
-        if left is None or right is None:
-            return None
-        closed = lambda edge: [(part, min(end, token)) for part, end in edge]
-        return closed(left[0]) + [(piece, _NEVER)], closed(right[1]) + [(piece, _NEVER)]
+        fine, todo, before = np.ones(len(left), bool), np.arange(len(left)), np.full(len(left), _NEVER)
+        while len(todo):
+            rank = self.merges[left << 32 | right]
+            crossed = (rank >= 0) & (rank < before)
+            fine[todo[crossed]] = False
+            left_made, right_made = self.made[left], self.made[right]
+            more = np.flatnonzero(~crossed & ((left_made >= 0) | (right_made >= 0)))
+            todo, left, right, left_made, right_made = todo[more], left[more], right[more], left_made[more], right_made[more]
+            undo_right = right_made >= left_made
+            before = np.where(undo_right, right_made + 1, left_made)
+            left, right = np.where(undo_right, left, self.right[left]), np.where(undo_right, self.left[right], right)
+        return fine
 
     def _may_follow(self, left: int | None, right: int) -> bool:
-        """Whether no merge across the boundary comes before those that build the two tokens."""
-        after = self.edges(right)
-        if after is None or left is None:
-            return after is not None
-        rank_of = self.ranks.get
-        for x, x_ends in self.edges(left)[1]:
-            for y, y_ends in after[0]:
-                rank = rank_of(x + y)
-                if rank is not None and rank < x_ends and rank <= y_ends:
-                    return False
-        return True
+        """The same for one pair; any token that merging gives may start a piece."""
+        if left is None or not self.reached[right]:
+            return bool(self.reached[right])
+        return bool(self._neighbours(np.array([left]), np.array([right]))[0])
+
+    def _side_by_side(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of all pieces, one after another, and how many each piece has."""
+        data = np.frombuffer(b"".join(pieces), np.uint8)
+        sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
+        ends = np.cumsum(sizes)
+        offset = np.arange(len(data)) - np.repeat(ends - sizes, sizes)
+        left_over = np.repeat(sizes, sizes) - offset
+        # All tokens that the bytes spell, wherever they start.
+        starts, tokens = [], []
+        at, node, length = np.arange(len(data)), self.first_node[data], 1
+        while len(at):
+            token = self.complete[node]
+            done = np.flatnonzero(token >= 0)
+            starts.append(at[done])
+            tokens.append(token[done])
+            more = np.flatnonzero(self.grows[node] & (left_over[at] > length))
+            at = at[more]
+            node = self.next_node[node[more] << 8 | data[at + length]].astype(np.int64)
+            length += 1
+            spelt = np.flatnonzero(node >= 0)
+            at, node = at[spelt], node[spelt]
+        start, token = np.concatenate([at, *starts]), np.concatenate([node, *tokens])
+        # The token that ends the encoding after each byte, for the first bytes of all pieces, then the second ones.
+        last = np.full(len(data), -1, np.int64)
+        end = start + self.lengths[token] - 1
+        step = offset[end].astype(np.int16)
+        order = np.argsort(step, kind="stable")
+        start, token, end = start[order], token[order], end[order]
+        cuts = np.searchsorted(step[order], np.arange(sizes.max(initial=0) + 1))
+        for a, b in zip(cuts, cuts[1:]):
+            first = offset[start[a:b]] == 0
+            last[end[a:b][first]] = token[a:b][first]
+            inner = np.flatnonzero(~first) + a
+            inner = inner[self._neighbours(last[start[inner] - 1], token[inner])]
+            last[end[inner]] = token[inner]
+        whole = np.fromiter((self.ranks.get(piece, -1) for piece in pieces), np.int64, len(pieces))
+        last[ends[whole >= 0] - 1] = whole[whole >= 0]
+        # Read backwards from the token that ends each piece.
+        used, at, begin = np.zeros(len(data), bool), ends - 1, ends - sizes
+        while len(at):
+            used[at] = True
+            at = at - self.lengths[last[at]]
+            at, begin = at[at >= begin], begin[at >= begin]
+        return last[used].astype(np.int32), np.diff(np.concatenate([[0], np.cumsum(used)[ends - 1]]))
 
     def _advance(self, boundaries: tuple, byte: int) -> tuple:
         """Read one more byte: the boundaries from which a token may still grow, the newest being here.
@@ -173,15 +277,34 @@ class BytePairTransducer:
         alive.append((last, b""))
         return tuple(alive)
 
-    def encode(self, pieces: Iterable[str]) -> Iterator[int]:
+    def encode(self, pieces: Iterable[str]) -> np.ndarray:
         """Token ids of the pieces of a text, one after another."""
-        return chain.from_iterable(map(self.pieces.__getitem__, pieces))
-
-    def _encode(self, piece: str) -> tuple[int, ...]:
-        """Token ids of one piece; a piece that is a token itself is that token."""
-        data = piece.encode()
-        token = self.ranks.get(data)
-        return (token,) if token is not None else self._run(data)
+        return self.encode_texts([pieces])[0]
+
+    def encode_texts(self, texts: Iterable[Iterable[str]]) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of texts that are given in pieces, one after another, and how many each text has."""
+        known = self.pieces
+        if len(known) > MOST_PIECES or len(known.tokens) > 16 * MOST_PIECES:
+            known.clear()
+        rows = [np.fromiter(map(known.__getitem__, pieces), np.int64) for pieces in texts]
+        self._learn([piece.encode() for piece in islice(reversed(known), len(known) - len(known.ends) + 1)][::-1])
+        numbers = np.concatenate([np.zeros(0, np.int64), *rows])
+        begin = known.ends[numbers]
+        counts = known.ends[numbers + 1] - begin
+        ends = np.concatenate([[0], np.cumsum(counts)])
+        tokens = known.tokens[np.repeat(begin - ends[:-1], counts) + np.arange(ends[-1])]
+        return tokens, np.diff(ends[np.cumsum([0, *map(len, rows)])])
+
+    def _learn(self, pieces: list[bytes]) -> None:
+        """Encode new pieces: long ones alone, those between them side by side."""
+        alone = [i for i, piece in enumerate(pieces) if len(piece) > STRETCH]
+        for a, b in zip([-1, *alone], [*alone, len(pieces)]):
+            if b - a > 1:
+                self.pieces.add(*self._side_by_side(pieces[a + 1 : b]))
+            if b < len(pieces):
+                token = self.ranks.get(pieces[b])
+                tokens = np.array(self._run(pieces[b]) if token is None else [token], np.int32)
+                self.pieces.add(tokens, np.array([len(tokens)]))
 
     def _run(self, piece: bytes) -> tuple[int, ...]:
         steps, tokens, ends, state = self.states, [], [], 0
@@ -252,16 +375,15 @@ def encode(text: Column, rank_file: bytes, pattern: str = SPLIT_PATTERN) -> Colu
 
     @F.arrow_udf("array<int>")
     def encoded(texts: pa.Array) -> pa.Array:
-        pieces_to_ids, split = _transducer(rank_file).encode, regex.compile(pattern).findall
-        parts = []
+        to_tokens, split = _transducer(rank_file).encode_texts, regex.compile(pattern).findall
+        # No text has more tokens than bytes; the system gives no memory for the part that is never written.
+        tokens, counts, end = np.empty(len(wordhash.text_buffer(texts)[0]), np.int32), [np.zeros(1, np.int64)], 0
         for rows in wordhash.slices(texts):
-            tokens, ends = [], [0]
-            for value in texts[rows].to_pylist():
-                if value:
-                    tokens.extend(pieces_to_ids(split(value)))
-                ends.append(len(tokens))
-            parts.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.array(tokens, np.int32))))
-        return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
+            found, each = to_tokens(split(value or "") for value in texts[rows].to_pylist())
+            tokens[end : end + len(found)] = found
+            end += len(found)
+            counts.append(each)
+        return pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(counts)), pa.int32()), pa.array(tokens[:end]))
 
     return encoded(text)
 

@@ -1,6 +1,7 @@
 import base64
 import hashlib
 import os
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -65,3 +66,44 @@ def test_long_pieces_are_emitted_by_stretches(text):
         TRANSDUCER.pieces.clear()
         pieces = byte_bpe.regex.findall(byte_bpe.SPLIT_PATTERN, text)
         assert list(TRANSDUCER.encode(pieces)) == EXPECTED.encode_ordinary(text)
+
+
+#: The split pattern as published with the vocabulary.
+PUBLISHED = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.text(max_size=60) | st.text("'strevmld \n1", max_size=60))
+def test_pieces_are_those_of_the_published_pattern(text):
+    assert byte_bpe.regex.findall(byte_bpe.SPLIT_PATTERN, text) == byte_bpe.regex.findall(PUBLISHED, text)
+
+
+@settings(max_examples=100, deadline=None)
+@given(st.lists(st.text(max_size=40) | st.text("aeinstß= ", max_size=60), max_size=8))
+def test_texts_of_a_batch_are_encoded_side_by_side(texts):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(byte_bpe, "STRETCH", 12)
+        TRANSDUCER.pieces.clear()
+        tokens, counts = TRANSDUCER.encode_texts(byte_bpe.regex.findall(byte_bpe.SPLIT_PATTERN, text) for text in texts)
+        ends = np.cumsum([0, *counts])
+        assert [tokens[a:b].tolist() for a, b in zip(ends, ends[1:])] == [EXPECTED.encode_ordinary(text) for text in texts]
+
+
+def test_new_words_take_bounded_memory():
+    small = byte_bpe.BytePairTransducer(RANKS)
+    letters = np.random.default_rng(1).choice(list("abdefgilmnorstu"), (30_000, 12))  # words made up for the test
+    words = ["".join(row) for row in letters]
+    tracemalloc.start()
+    list(small.encode(words))
+    held = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert held < 400 * len(words)
+
+
+def test_states_of_long_pieces_are_forgotten(monkeypatch):
+    monkeypatch.setattr(byte_bpe, "MOST_STATES", 20)
+    monkeypatch.setattr(byte_bpe, "STRETCH", 4)
+    small = byte_bpe.BytePairTransducer(RANKS)
+    for word in ["unbelievable", "internationalisation", "zwölftausendfünfhundert"]:
+        assert list(small.encode([word])) == EXPECTED.encode_ordinary(word)
+        assert 1 < len(small.states.boundaries) <= 20 + len(word.encode()) + 1
