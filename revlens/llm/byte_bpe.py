@@ -1,5 +1,8 @@
 """Byte-level BPE as a transducer, and streaming decoding.
 
+Texts are cut into pieces as array operations over all characters of a batch,
+and only pieces that are new to the process are encoded.
+
 The merges decide which two tokens may stand next to each other: those whose
 boundary no merge would cross before both are complete.  A piece
 of text has one split into tokens in which all neighbours may stand together,
@@ -24,11 +27,13 @@ import codecs
 import functools
 import gc
 import os
+import sys
 from collections.abc import Callable, Iterable, Iterator
-from itertools import islice
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -45,6 +50,7 @@ MOST_PIECES = 300_000
 STRETCH = 512
 
 _NEVER = 1 << 62
+_WHITE = 3
 #: The start of a piece: no token before it, no byte since.
 _START = ((None, b""),)
 _BYTES = [bytes((value,)) for value in range(256)]
@@ -83,20 +89,25 @@ class _States(dict):
         return number
 
 
-class _Pieces(dict):
-    """Numbers pieces as they are first asked for, and holds the token ids of those encoded so far."""
+class _Pieces:
+    """Numbers distinct pieces in the order they come, and holds the token ids of those encoded so far."""
 
     def __init__(self) -> None:
         self.clear()
 
-    def __missing__(self, piece: str) -> int:
-        number = self[piece] = len(self)
-        return number
+    def __len__(self) -> int:
+        return len(self.spelt)
 
     def clear(self) -> None:
-        super().clear()
+        self.spelt = pa.array([], pa.large_binary())
         self.tokens, self.ends = np.zeros(0, np.int32), np.zeros(1, np.int64)
 
+    def number(self, pieces: pa.Array) -> np.ndarray:
+        """The number of each piece; new ones get the next numbers."""
+        coded = pa.concat_arrays([self.spelt, pieces]).dictionary_encode()
+        held, self.spelt = len(self.spelt), coded.dictionary
+        return coded.indices.to_numpy()[held:]
+
     def add(self, tokens: np.ndarray, counts: np.ndarray) -> None:
         """Token ids of the next pieces without any, and how many each of them has."""
         self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(counts)])
@@ -158,6 +169,7 @@ class BytePairTransducer:
             self.ranks[piece[:cut]] << 32 | self.ranks[piece[cut:]]: token
             for piece, token in ranks.items() for cut in range(1, len(piece)) if piece[:cut] in ranks and piece[cut:] in ranks
         })
+        self.spellings, self.spelling_ids = pa.array(list(ranks), pa.large_binary()), np.array(list(ranks.values()), np.int64)
         self._spell()
         self.may_follow = functools.lru_cache(MOST_STATES)(self._may_follow)
         self.states = _States(self._advance)
@@ -213,11 +225,10 @@ class BytePairTransducer:
             return bool(self.reached[right])
         return bool(self._neighbours(np.array([left]), np.array([right]))[0])
 
-    def _side_by_side(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    def _side_by_side(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all pieces, one after another, and how many each piece has."""
-        data = np.frombuffer(b"".join(pieces), np.uint8)
-        sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
-        ends = np.cumsum(sizes)
+        data, offsets = wordhash.text_buffer(pieces)
+        sizes, ends = np.diff(offsets), offsets[1:]
         offset = np.arange(len(data)) - np.repeat(ends - sizes, sizes)
         left_over = np.repeat(sizes, sizes) - offset
         # All tokens that the bytes spell, wherever they start.
@@ -248,7 +259,7 @@ class BytePairTransducer:
             inner = np.flatnonzero(~first) + a
             inner = inner[self._neighbours(last[start[inner] - 1], token[inner])]
             last[end[inner]] = token[inner]
-        whole = np.fromiter((self.ranks.get(piece, -1) for piece in pieces), np.int64, len(pieces))
+        whole = self._whole(pieces)
         last[ends[whole >= 0] - 1] = whole[whole >= 0]
         # Read backwards from the token that ends each piece.
         used, at, begin = np.zeros(len(data), bool), ends - 1, ends - sizes
@@ -258,6 +269,11 @@ class BytePairTransducer:
             at, begin = at[at >= begin], begin[at >= begin]
         return last[used].astype(np.int32), np.diff(np.concatenate([[0], np.cumsum(used)[ends - 1]]))
 
+    def _whole(self, pieces: pa.Array) -> np.ndarray:
+        """The token that stands for each whole piece; -1 where there is none."""
+        at = pc.index_in(pieces, self.spellings).fill_null(-1).to_numpy()
+        return np.where(at >= 0, self.spelling_ids[at], -1)
+
     def _advance(self, boundaries: tuple, byte: int) -> tuple:
         """Read one more byte: the boundaries from which a token may still grow, the newest being here.
 
@@ -283,27 +299,33 @@ class BytePairTransducer:
 
     def encode_texts(self, texts: Iterable[Iterable[str]]) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of texts that are given in pieces, one after another, and how many each text has."""
+        rows = [list(pieces) for pieces in texts]
+        pieces = pa.array(chain.from_iterable(rows), pa.large_string()).cast(pa.large_binary())
+        return self.encode_pieces(pieces, np.cumsum([0, *map(len, rows)]))
+
+    def encode_pieces(self, pieces: pa.Array, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The same for the pieces of all texts in one array; text i has those from ``first[i]`` to ``first[i + 1]``."""
         known = self.pieces
         if len(known) > MOST_PIECES or len(known.tokens) > 16 * MOST_PIECES:
             known.clear()
-        rows = [np.fromiter(map(known.__getitem__, pieces), np.int64) for pieces in texts]
-        self._learn([piece.encode() for piece in islice(reversed(known), len(known) - len(known.ends) + 1)][::-1])
-        numbers = np.concatenate([np.zeros(0, np.int64), *rows])
+        numbers = known.number(pieces)
+        self._learn(known.spelt[len(known.ends) - 1 :])
         begin = known.ends[numbers]
         counts = known.ends[numbers + 1] - begin
         ends = np.concatenate([[0], np.cumsum(counts)])
         tokens = known.tokens[np.repeat(begin - ends[:-1], counts) + np.arange(ends[-1])]
-        return tokens, np.diff(ends[np.cumsum([0, *map(len, rows)])])
+        return tokens, np.diff(ends[first])
 
-    def _learn(self, pieces: list[bytes]) -> None:
+    def _learn(self, pieces: pa.Array) -> None:
         """Encode new pieces: long ones alone, those between them side by side."""
-        alone = [i for i, piece in enumerate(pieces) if len(piece) > STRETCH]
+        alone = np.flatnonzero(np.diff(wordhash.text_buffer(pieces)[1]) > STRETCH).tolist()
         for a, b in zip([-1, *alone], [*alone, len(pieces)]):
             if b - a > 1:
                 self.pieces.add(*self._side_by_side(pieces[a + 1 : b]))
             if b < len(pieces):
-                token = self.ranks.get(pieces[b])
-                tokens = np.array(self._run(pieces[b]) if token is None else [token], np.int32)
+                piece = pieces[b].as_py()
+                token = self.ranks.get(piece)
+                tokens = np.array(self._run(piece) if token is None else [token], np.int32)
                 self.pieces.add(tokens, np.array([len(tokens)]))
 
     def _run(self, piece: bytes) -> tuple[int, ...]:
@@ -334,6 +356,48 @@ class BytePairTransducer:
         del ends[: sum(len(self.bytes_of[token]) for token in certain)]
 
 
+@functools.cache
+def _kinds() -> np.ndarray:
+    """Kind of every code point: letters, numbers, ``_WHITE`` space, and 0 for the rest."""
+    kinds, every = np.zeros(sys.maxunicode + 1, np.uint8), "".join(map(chr, range(sys.maxunicode + 1)))
+    for kind, members in enumerate([r"\p{L}+", r"\p{N}+", r"\s+"], 1):
+        for run in regex.finditer(members, every):
+            kinds[run.start() : run.end()] = kind
+    return kinds
+
+
+def split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The pieces that ``SPLIT_PATTERN`` finds in all texts, and the first piece of each text.
+
+    A piece starts wherever the kind of character changes.  The last character
+    of white space before something else is cut off the rest; if it is a space,
+    it goes with what follows.
+    """
+    raw, offsets = wordhash.text_buffer(texts)
+    at = np.append(np.flatnonzero((raw & 0xC0) != 0x80), len(raw))
+    chars = np.frombuffer(str(raw, "utf-8").encode("utf-32-le"), np.uint32)
+    kinds = _kinds()[chars]
+    opens = np.zeros(len(at), bool)
+    opens[np.searchsorted(at, offsets)] = True
+    starts = opens.copy()
+    starts[1:-1] |= kinds[1:] != kinds[:-1]
+    before = (kinds[:-1] == _WHITE) & (kinds[1:] != _WHITE) & ~opens[1:-1]
+    starts[:-2] |= before
+    starts[1:-1] &= ~(before & (chars[:-1] == ord(" ")))
+    # Contractions: an apostrophe that starts a piece takes the letters of its ending and no more.
+    marks = np.flatnonzero(starts[:-1] & (chars == ord("'")))
+    for ending in ["s", "t", "m", "d", "re", "ve", "ll"]:
+        found = marks
+        for k, letter in enumerate(ending, 1):
+            found = found[~opens[found + k]]
+            found = found[chars[found + k] == ord(letter)]
+        starts[found + 1] = False
+        starts[found + len(ending) + 1] = True
+    bounds = at[starts]
+    pieces = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(raw)])
+    return pieces, np.searchsorted(bounds, offsets)
+
+
 def decoded(tokens: np.ndarray, pieces: np.ndarray, chunk: int = 8192) -> Iterator[str]:
     """Text of a token stream, chunk by chunk; a character cut by a chunk's end comes with the next.
 
@@ -371,15 +435,21 @@ def _pieces(rank_file: bytes) -> np.ndarray:
 
 
 def encode(text: Column, rank_file: bytes, pattern: str = SPLIT_PATTERN) -> Column:
-    """Token ids of each whole text, without special tokens; null and empty texts have none."""
+    """Token ids of each whole text, without special tokens; null and empty texts have none.
+
+    Another ``pattern`` than the usual one is searched for piece by piece, which takes longer.
+    """
 
     @F.arrow_udf("array<int>")
     def encoded(texts: pa.Array) -> pa.Array:
-        to_tokens, split = _transducer(rank_file).encode_texts, regex.compile(pattern).findall
+        transducer, find = _transducer(rank_file), regex.compile(pattern).findall
         # No text has more tokens than bytes; the system gives no memory for the part that is never written.
         tokens, counts, end = np.empty(len(wordhash.text_buffer(texts)[0]), np.int32), [np.zeros(1, np.int64)], 0
         for rows in wordhash.slices(texts):
-            found, each = to_tokens(split(value or "") for value in texts[rows].to_pylist())
+            if pattern == SPLIT_PATTERN:
+                found, each = transducer.encode_pieces(*split(texts[rows]))
+            else:
+                found, each = transducer.encode_texts(find(value or "") for value in texts[rows].to_pylist())
             tokens[end : end + len(found)] = found
             end += len(found)
             counts.append(each)

@@ -1,9 +1,11 @@
 import base64
 import hashlib
 import os
+import time
 import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
@@ -107,3 +109,30 @@ def test_states_of_long_pieces_are_forgotten(monkeypatch):
     for word in ["unbelievable", "internationalisation", "zwölftausendfünfhundert"]:
         assert list(small.encode([word])) == EXPECTED.encode_ordinary(word)
         assert 1 < len(small.states.boundaries) <= 20 + len(word.encode()) + 1
+
+
+@settings(max_examples=500, deadline=None)
+@given(st.lists(st.none() | st.text(max_size=40) | st.text("'strevmld \n\u00a0é1.", max_size=60), max_size=8))
+def test_texts_are_split_as_by_the_pattern(texts):
+    pieces, first = byte_bpe.split(pa.array(texts, pa.string()))
+    found = [piece.decode() for piece in pieces.to_pylist()]
+    assert [found[a:b] for a, b in zip(first, first[1:])] == [byte_bpe.regex.findall(byte_bpe.SPLIT_PATTERN, text or "") for text in texts]
+
+
+def test_known_words_are_encoded_faster_than_the_pattern_finds_them():
+    text = "It wasn't the first of 12 words, nor the last one.\n" * 20_000
+    texts = pa.array([text])
+    TRANSDUCER.encode_pieces(*byte_bpe.split(texts))
+    began = time.process_time()
+    tokens, _ = TRANSDUCER.encode_pieces(*byte_bpe.split(texts))
+    done = time.process_time()
+    byte_bpe.regex.findall(byte_bpe.SPLIT_PATTERN, text)
+    assert done - began < time.process_time() - done
+    assert tokens.tolist() == EXPECTED.encode_ordinary(text)
+
+
+def test_another_pattern(spark):
+    rows = spark.createDataFrame([("one two-three",), (None,), ("",)], "text string")
+    got = [ids for (ids,) in rows.select(byte_bpe.encode(F.col("text"), RANK_FILE, r"\w+|\W+")).collect()]
+    other = tiktoken.Encoding("other", pat_str=r"\w+|\W+", mergeable_ranks=RANKS, special_tokens={})
+    assert got == [other.encode_ordinary("one two-three"), [], []]
