stream_daily_activity: remove duplicates once per micro-batch

Symptom: Every micro-batch ran its duplicate removal twice, and four times once earlier batches were stored, to produce one set of figures.
Evidence: The stage that removes duplicates ran twice over 1.76 million rows. The kept batch was only found by one side of the join between event counts and new contacts; the other side computed it again.
Fix: Count the batch once per day, account and contact, keep that, and take both the new contacts and the daily figures from it, without a join between them. Months to look up in earlier batches are listed first, so only their folders are read, once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2277 -> 1541 s, shuffle 7.66 -> 4.91 GB, spill 0.00 -> 0.00 GB, read 3.30 -> 2.84 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 336 -> 134 MB; at 6 GB of input CPU 17809 -> 7818 s, shuffle 91.82 -> 49.87 GB, spill 2.26 -> 0.00 GB, read 40.79 -> 40.82 GB, longest task 42 -> 17 s, peak JVM execution memory of a task 2215 -> 201 MB; with hot keys, at 1 GB of input CPU 2207 -> 1361 s, shuffle 7.30 -> 4.66 GB, spill 0.00 -> 0.00 GB, read 3.10 -> 2.87 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 470 -> 102 MB.

@@ -12,6 +12,8 @@ stored:
 * the new (day, account, contact) triples, so later batches can tell new
   contacts from known ones.
 
+Both come from one count per (day, account, contact), which is kept while the
+batch is added: reading the batch again would remove its duplicates again.
 Both are written under the micro-batch id and replace that id's partitions,
 so replaying a batch after a restart rewrites the same rows instead of adding
 them twice.  New contacts are judged against triples of earlier batches only,
@@ -23,6 +25,8 @@ exact, and no micro-batch re-reads stored events.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,6 +68,15 @@ def daily_activity(events: DataFrame) -> DataFrame:
     )
 
 
+@contextmanager
+def persisted(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep the rows of ``df`` while they are used, so that they are computed once."""
+    try:
+        yield df.persist()
+    finally:
+        df.unpersist()
+
+
 class DailyActivityFold:
     """foreachBatch handler adding one micro-batch of unique events."""
 
@@ -71,49 +84,43 @@ class DailyActivityFold:
         self.deltas = os.path.join(root, "deltas")
         self.contact_days = os.path.join(root, "contact_days")
 
-    def _earlier_contact_days(self, spark: SparkSession, months: DataFrame, batch_id: int) -> DataFrame | None:
-        stored = read_if_exists(spark, self.contact_days)
-        if stored is None:
-            return None  # first batch
-        return stored.where(F.col("batch_id") < batch_id).join(months, "activity_month", "left_semi")
-
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        events = batch.select("kind", "account_id", "contact_id", "activity_date").persist()
-        try:
-            self._add(events, batch_id)
-        finally:
-            events.unpersist()
-
-    def _add(self, events: DataFrame, batch_id: int) -> None:
-        spark = events.sparkSession
-        triples = (
-            events.where(F.col("contact_id").isNotNull())
-            .select(*KEYS, "contact_id")
-            .distinct()
-            .withColumn("activity_month", F.trunc("activity_date", "month"))
-        )
-        months = triples.select("activity_month").distinct()
-        earlier = self._earlier_contact_days(spark, months, batch_id)
-        new_triples = triples if earlier is None else triples.join(
-            earlier.select(*KEYS, "contact_id", "activity_month"),
-            [*KEYS, "contact_id", "activity_month"], "left_anti",
-        )
-        counts = events.groupBy(*KEYS).agg(
+        by_contact = batch.groupBy(*KEYS, "contact_id").agg(
             F.count_if(F.col("kind") == "usage").alias("usage_events"),
             F.count_if(F.col("kind") == "login").alias("logins"),
         )
-        contacts = new_triples.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("new_contacts"))
-        delta = counts.join(contacts, KEYS, "full_outer").select(
-            *KEYS,
-            F.coalesce("usage_events", F.lit(0)).cast("bigint").alias("usage_events"),
-            F.coalesce("logins", F.lit(0)).cast("bigint").alias("logins"),
-            F.coalesce("new_contacts", F.lit(0)).cast("bigint").alias("new_contacts"),
-            F.lit(batch_id).cast("bigint").alias("batch_id"),
+        with persisted(by_contact):
+            earlier = self._earlier_contact_days(by_contact, batch_id)
+            if earlier is None:
+                self._add(by_contact.withColumn("known", F.lit(False)), batch_id)
+                return
+            with persisted(by_contact.join(earlier, [*KEYS, "contact_id"], "left")) as marked:
+                self._add(marked, batch_id)
+
+    def _earlier_contact_days(self, by_contact: DataFrame, batch_id: int) -> DataFrame | None:
+        """What earlier batches stored for the months of this one, each triple once; None before the first."""
+        stored = read_if_exists(by_contact.sparkSession, self.contact_days)
+        if stored is None:
+            return None
+        months = [row[0] for row in by_contact.select(F.trunc("activity_date", "month")).distinct().collect()]
+        earlier = stored.where((F.col("batch_id") < batch_id) & F.col("activity_month").isin(months))
+        return earlier.select(*KEYS, "contact_id", F.lit(True).alias("known"))
+
+    def _add(self, by_contact: DataFrame, batch_id: int) -> None:
+        """Store the batch's new triples and its delta, from one row per day, account and contact."""
+        batch = F.lit(batch_id).cast("bigint").alias("batch_id")
+        is_new = F.col("contact_id").isNotNull() & ~F.coalesce("known", F.lit(False))
+        new_triples = by_contact.where(is_new).select(
+            *KEYS, "contact_id", F.trunc("activity_date", "month").alias("activity_month"), batch
+        )
+        delta = by_contact.groupBy(*KEYS).agg(
+            F.sum("usage_events").alias("usage_events"),
+            F.sum("logins").alias("logins"),
+            F.count_if(is_new).alias("new_contacts"),
         )
-        (new_triples.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (new_triples.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("activity_month", "batch_id").parquet(self.contact_days))
-        (delta.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (delta.select("*", batch).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(self.deltas))
 
 

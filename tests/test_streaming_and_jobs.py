@@ -104,6 +104,23 @@ def test_daily_activity_restart_and_late_rows(spark, scratch_dir):
         ("a1", "2023-12-05"): (3, 2, 4), ("a1", "2022-01-01"): (1, 1, 1)}
 
 
+def test_daily_activity_removes_duplicates_once_per_batch(spark, scratch_dir):
+    landing, root = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "wh")
+    nobody = {"event_id": "e8", "account_id": "a1", "contact_id": None, "event_timestamp": "2023-12-05 11:00"}
+    seen = []
+    for part, rows in enumerate(([*USAGE_1, nobody], [*USAGE_2, {**nobody, "event_id": "e9"}])):
+        land(spark, landing, "usage_events", rows, part)
+        land(spark, landing, "login_events", LOGINS_2 if part else LOGINS_1, part)
+        query = activity.start_daily_activity(spark, landing, root, "usage_events-*", "login_events-*")
+        query.awaitTermination()
+        seen.append(sum(p["stateOperators"][0]["numRowsUpdated"] for p in query.recentProgress))
+    assert seen == [4, 4]  # the new ids of each delivery that have an account and a time
+    assert sorted((r[0], str(r[1]), *r[2:]) for r in activity.read_daily_activity(spark, root).collect()) == [
+        ("a1", "2022-01-01", 1, 0, 1), ("a1", "2023-12-05", 5, 2, 4)]
+    triples = spark.read.parquet(os.path.join(root, "contact_days"))
+    assert triples.count() == triples.select("account_id", "activity_date", "contact_id").distinct().count() == 5
+
+
 def test_sync_rerun_replaces_outputs(spark, data_root, scratch_dir):
     folder = os.path.join(data_root, "odd")
     first = sorted(r.lead_id for r in jobs.sync(
