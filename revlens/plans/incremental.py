@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.config import configure_session
@@ -38,14 +38,17 @@ def appends(table: str) -> bool:
 
 def read_log(spark: SparkSession, root: str, table: str) -> DataFrame:
     """One row per finished load: its extract, the rows that had, and where its rows are."""
-    log = read_if_exists(spark, f"{layer_path(root, STORE, table)}/log")
+    log = read_if_exists(spark, f"{layer_path(root, STORE, table)}/log", _LOG)
     return spark.createDataFrame([], _LOG) if log is None else log
 
 
-def read_stored(spark: SparkSession, root: str, table: str, months: list | None = None) -> DataFrame:
-    """The stored core table; of an event fact, only ``months`` (first days, or None for undated rows) if given."""
+def read_stored(spark: SparkSession, root: str, table: str, months: list | None = None, loads: list[Row] | None = None) -> DataFrame:
+    """The stored core table; of an event fact, only ``months`` (first days, or None for undated rows) if given.
+
+    ``loads`` are the rows of the table's log, for callers that have read it already.
+    """
     schema = typed_schema(table)
-    loads = read_log(spark, root, table).orderBy("version").collect()
+    loads = read_log(spark, root, table).collect() if loads is None else loads
     since = max((entry.version for entry in loads if entry.replaces), default=0)
     current = [entry.load for entry in loads if entry.version >= since]
     if not current:
@@ -70,21 +73,23 @@ def load_extract(spark: SparkSession, root: str, table: str, extract: DataFrame,
     log = read_log(spark, root, table)
     if log.where(F.col("extract") == name).limit(1).count():
         return False
+    loads = log.collect()
     path, load, key = layer_path(root, STORE, table), uuid.uuid4().hex, typed_schema(table).names[0]
     typed = conform(extract, table)
     if appends(table):
-        month = F.trunc(F.to_date(FACT_DATE_COLUMN[table]), "month")
-        months = [row[0] for row in typed.select(month).distinct().collect()]
-        stored = read_stored(spark, root, table, months).select(key)
+        months = dict(typed.groupBy(F.trunc(F.to_date(FACT_DATE_COLUMN[table]), "month")).count().collect())
+        source_rows = sum(months.values())
+        stored = read_stored(spark, root, table, list(months), loads).select(key)
         new = typed.dropDuplicates([key]).join(stored, key, "left_anti").select(*typed.columns)
         writer = by_month(new, FACT_DATE_COLUMN[table])
     else:
-        both = read_stored(spark, root, table).unionByName(typed)
+        source_rows = extract.count()
+        both = read_stored(spark, root, table, loads=loads).unionByName(typed)
         merged = latest_versions(both, key, VERSION_COLUMN[table]) if table in VERSION_COLUMN else both.dropDuplicates([key])
         writer = merged.write
     writer.option("compression", COMPRESSION).parquet(f"{path}/data/load={load}")
-    newest = log.agg(F.max("version")).first()[0] or 0
-    entry = spark.createDataFrame([(newest + 1, load, name, extract.count(), not appends(table))], _LOG)
+    newest = max((entry.version for entry in loads), default=0)
+    entry = spark.createDataFrame([(newest + 1, load, name, source_rows, not appends(table))], _LOG)
     entry.coalesce(1).write.mode("append").parquet(f"{path}/log")
     return True
 
@@ -103,9 +108,10 @@ def load_extracts(spark: SparkSession, root: str, extracts: dict[str, DataFrame]
 def stored_summary(spark: SparkSession, root: str, tables: list[str]) -> DataFrame:
     rows = None
     for table in tables:
-        loaded = read_log(spark, root, table).agg(F.coalesce(F.sum("source_rows"), F.lit(0)).alias("n")).scalar()
-        row = read_stored(spark, root, table).agg(F.count("*").alias("core_rows")).select(
-            F.lit(table).alias("table_name"), loaded.alias("source_rows"), "core_rows"
+        loads = read_log(spark, root, table).collect()
+        source_rows = F.lit(sum(entry.source_rows for entry in loads)).cast("long")
+        row = read_stored(spark, root, table, loads=loads).agg(F.count("*").alias("core_rows")).select(
+            F.lit(table).alias("table_name"), source_rows.alias("source_rows"), "core_rows"
         )
         rows = row if rows is None else rows.union(row)
     return rows

@@ -67,3 +67,21 @@ def test_a_load_reads_only_the_months_of_its_events(spark, scratch_dir):
         incremental.load_extract(spark, scratch_dir, "usage_events", raw(spark, "usage_events", rows), str(month))
     march = incremental.read_stored(spark, scratch_dir, "usage_events", [date(2023, 3, 1)])
     assert march.count() == 9 and files_read(march) == 1
+
+
+def test_a_load_reads_its_events_twice(spark, scratch_dir):
+    rows = [{"event_id": f"{i}", "account_id": "a", "event_timestamp": f"2023-{i % 3 + 1}-1 5:5" if i else None} for i in range(9)]
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(part):
+        for batch in part:
+            reads.add(len(batch))
+            yield batch
+
+    landed = raw(spark, "usage_events", rows)
+    for name, source_rows in (("monday", 9), ("tuesday", 18)):
+        reads.value = 0
+        extract = landed.mapInPandas(counted, landed.schema)
+        summary = incremental.load_extracts(spark, scratch_dir, {"usage_events": extract}, name)
+        assert [tuple(r) for r in summary.collect()] == [("usage_events", source_rows, 9)]
+        assert reads.value == 2 * len(rows)  # once for their months and number, once to store them
