@@ -36,6 +36,7 @@ LATEST_ARRIVAL = "36500 days"
 SPANS = "account_id string, first_at bigint, last_at bigint"
 STATE = "spans array<array<bigint>>, alerted boolean, revision bigint"
 CHANGES = "account_id string, silent_since bigint, resumed_at bigint, withdrawn boolean, revision bigint"
+CHANGE_COLUMNS = [column.split()[0] for column in CHANGES.split(", ")]
 
 
 def join_events(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -81,13 +82,9 @@ def follow_account(key: tuple[str], batches: Iterable[pd.DataFrame], state: Grou
         state.setTimeoutTimestamp(alert_at // 1000 - 1)  # runs out when the watermark has passed it
     changed = sorted(s for s in known.keys() | current.keys() if known.get(s, -1) != current.get(s, -1))
     if changed:
-        yield pd.DataFrame({
-            "account_id": key[0],
-            "silent_since": changed,
-            "resumed_at": pd.array([current.get(s) for s in changed], "Int64"),
-            "withdrawn": [s not in current for s in changed],
-            "revision": revision + 1,
-        })
+        rows = [(key[0], s, current.get(s), s not in current, revision + 1) for s in changed]
+        # One type for all columns: quicker to build and join for many accounts, and whole numbers stay exact beside None.
+        yield pd.DataFrame(rows, columns=CHANGE_COLUMNS, dtype=object)
 
 
 def alert_changes(usage: DataFrame, logins: DataFrame) -> DataFrame:

@@ -4,6 +4,9 @@ All events are made up for the test.
 """
 
 import os
+from types import SimpleNamespace
+
+import pandas as pd
 
 from revlens.streaming import ingest, silence
 from tests.tables import raw
@@ -47,3 +50,13 @@ def test_spans_join_below_two_weeks():
     assert silence.join_spans([[30 * day, 31 * day], [0, 5 * day], [1 * day, 2 * day], [18 * day, 18 * day]]) == [
         [0, 31 * day]]
     assert silence.join_spans([[19 * day, 19 * day], [0, 5 * day]]) == [[0, 5 * day], [19 * day, 19 * day]]
+
+
+def test_changes_of_an_account_are_exact_and_of_one_type():
+    start, kept = 1_700_000_000_000_001, []
+    state = SimpleNamespace(getOption=None, hasTimedOut=False, update=kept.append, getCurrentWatermarkMs=lambda: start // 1000 + 10**8 * 60)
+    times = [start, start + silence.SILENCE]
+    (changes,) = silence.follow_account(("a",), [pd.DataFrame({"first_at": times, "last_at": times})], state)
+    assert changes.values.tolist() == [["a", times[0], times[1], False, 1], ["a", times[1], None, False, 1]]
+    assert list(changes.columns) == silence.CHANGE_COLUMNS and len(set(changes.dtypes)) == 1
+    assert kept == [([[t, t] for t in times], True, 1)]
